@@ -27,14 +27,14 @@ def clean_rebased(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_log_area(spark: SparkSession, folder: str) -> DataFrame:
     """Log-area recipe over training and test listings, training outliers fenced."""
-    return R.clean_log_area_frame(R.listing_frame(spark, folder)).table
+    return R.clean_log_area_frame(R.listing_frame(spark, folder, R.LOG_AREA_COLUMNS)).table
 
 
 def outliers_global_iqr(spark: SparkSession, folder: str,
                         column: str = "logpreciomt2") -> DataFrame:
     """One interquartile fence on ``column`` of the log-area table before its fence:
     training rows outside it are dropped; nulls and test rows stay."""
-    rows = R.clean_log_area_frame(R.listing_frame(spark, folder)).unfenced
+    rows = R.clean_log_area_frame(R.listing_frame(spark, folder, R.LOG_AREA_COLUMNS)).unfenced
     fence = iqr_fences(rows.where("is_train"), [], column)
     kept = R.global_fence(rows, column, fence)
     return kept.select("id", "is_train", F.col(column).alias("value"))

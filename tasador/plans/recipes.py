@@ -279,6 +279,16 @@ def global_fence(df: DataFrame, column: str, fence: DataFrame) -> DataFrame:
     return x.where(~drop).drop("_lo", "_hi")
 
 
-def listing_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct training and test listings with every column and ``is_train``."""
-    return T.both_listings(spark, folder, T.LISTING_COLUMNS)
+# Columns each recipe reads: free text and coordinates are read only where kept.
+NUMERIC_RECIPE_COLUMNS = [c for c in T.LISTING_COLUMNS
+                          if c not in ("titulo", "descripcion", "direccion", "lat", "lng")]
+LOG_AREA_COLUMNS = [c for c in T.LISTING_COLUMNS if c not in ("direccion", "lat", "lng")]
+
+
+def listing_frame(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Distinct training and test listings with ``is_train``.
+
+    Deduplication groups on the projected columns, so projecting first keeps long free
+    text out of the shuffle when a recipe does not use it.
+    """
+    return T.both_listings(spark, folder, list(columns or NUMERIC_RECIPE_COLUMNS))
