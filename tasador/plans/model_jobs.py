@@ -305,3 +305,30 @@ def linear_svr(spark: SparkSession, folder: str, c: float = 1.0) -> DataFrame:
     model, _ = L.fit_linear_svr(fit_rows, SVR_FEATURES, "precio", c)
     fit_rows.unpersist()
     return model.transform(scaled.where(~F.col("is_train")), "target").select("id", "target")
+
+
+def segmented_regression(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Price every test listing from a per (type, age band) cubic ridge of the median
+    price per metre against age, times the listing's metres.
+
+    Missing rebased ages take the training mode; units are ``precio / metros``; a
+    segment with one age point prices at that point's median; listings without a curve
+    take the median of the other test units.
+    """
+    from tasador.functions.dates import age_segment
+    from tasador.functions.quantiles import exact_median
+    from tasador.operators.segmented import curve, fit_segments
+    both = R.listing_frame(spark, folder)
+    model = R.fit_rebased(both.where("is_train"), age_from_mode=True)
+    rows = model.transform(both).withColumn("band", age_segment(F.col("antiguedad"))).persist()
+    train = rows.where("is_train").withColumn("unit", F.try_divide("precio", "metros")).where(
+        F.col("unit").isNotNull() & ~F.isnan("unit")
+        & (F.abs(F.col("unit")) != F.lit(float("inf"))))
+    keys = ["tipodepropiedad", "band"]
+    coef = fit_segments(train.where(F.col("tipodepropiedad").isNotNull()), keys,
+                        "antiguedad", "unit", alpha)
+    test = rows.where(~F.col("is_train")).join(coef, keys, "left").withColumn("unit", curve())
+    fill = exact_median(test, [], "unit", "_fill").select("_fill")
+    test = test.crossJoin(F.broadcast(fill)).withColumn(
+        "unit", F.coalesce(F.col("unit"), F.col("_fill")))
+    return test.select("id", (F.col("unit") * F.col("metros")).alias("target"))

@@ -163,11 +163,16 @@ class RebasedCleanerModel:
     habitable: DataFrame
     fences: DataFrame | None = None
     drop_types: tuple = tuple(EXCLUDED_TYPES)
+    age_fill: DataFrame | None = None   # one row ``_age_fill``; None means 0
 
     def prepare(self, df: DataFrame) -> DataFrame:
         x = df.withColumn("anio", F.year("fecha"))
-        x = x.withColumn("antiguedad", F.coalesce(
-            rebase_age(F.col("antiguedad"), F.col("fecha")), F.lit(0.0)))
+        age = rebase_age(F.col("antiguedad"), F.col("fecha"))
+        if self.age_fill is None:
+            x = x.withColumn("antiguedad", F.coalesce(age, F.lit(0.0)))
+        else:
+            x = (x.crossJoin(F.broadcast(self.age_fill))
+                 .withColumn("antiguedad", F.coalesce(age, F.col("_age_fill"))).drop("_age_fill"))
         x = x.join(self.shares, "tipodepropiedad", "left")
         zero = F.coalesce(F.col("null_share") >= F.lit(0.4), F.lit(False))
         has = F.col("tipodepropiedad").isNotNull()
@@ -194,11 +199,22 @@ class RebasedCleanerModel:
                         "habitable", "metros", "precio", "is_train")
 
 
-def fit_rebased(train: DataFrame) -> RebasedCleanerModel:
-    """Learn the rebased recipe's null shares, habitable flags and fences."""
+def fit_rebased(train: DataFrame, age_from_mode: bool = False) -> RebasedCleanerModel:
+    """Learn the rebased recipe's null shares, habitable flags and fences.
+
+    With ``age_from_mode`` a missing rebased age takes the training mode of the rebased
+    age (ties to the smallest) instead of 0.
+    """
     shares = C.null_share_by_group(train, "tipodepropiedad", "metroscubiertos")
     habitable = C.habitable_by_group(train)
-    model = RebasedCleanerModel(shares, habitable)
+    fill = None
+    if age_from_mode:
+        ages = train.select(rebase_age(F.col("antiguedad"), F.col("fecha")).alias("_a"))
+        mode = C.group_mode(ages, [], "_a", "_age_fill")
+        one = train.sparkSession.range(1).select(F.lit(1).alias("_k"))
+        fill = one.join(mode.withColumn("_k", F.lit(1)), "_k", "left").select(
+            F.coalesce(F.col("_age_fill"), F.lit(0.0)).alias("_age_fill"))
+    model = RebasedCleanerModel(shares, habitable, age_fill=fill)
     prepared = model.prepare(train).withColumn("_ratio", C.unit_ratio("precio", "metros"))
     model.fences = iqr_fences(prepared.where(F.col("tipodepropiedad").isNotNull()),
                               ["tipodepropiedad"], "_ratio")
