@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.functions.hashing import in_hashed_share
 from tasador.operators import encoders as E
 from tasador.operators import evaluation as Ev
 from tasador.operators import linear as L
