@@ -12,7 +12,9 @@ when one group holds a large share of the rows.  ``exact_quantiles`` instead
 4. keeps only the pairs that cover the ranks ``floor/ceil(p*(n-1))``.
 
 The result is exact (linear interpolation at position ``p*(n-1)``) with bounded memory
-per task.  ``approx_quantiles`` uses Spark's sketch for very large groups.
+per task.  When every group is small enough (measured first), the values of each group
+are simply sorted in one task instead.  ``approx_quantiles`` uses Spark's sketch when a
+bounded rank error is acceptable.
 """
 
 from __future__ import annotations
@@ -31,19 +33,55 @@ def qname(p: float, prefix: str = "q") -> str:
     return f"{prefix}{round(p * 10000):04d}"
 
 
+# Largest group whose values are sorted inside one task; bigger groups use ranked runs.
+IN_MEMORY_LIMIT = 2_000_000
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                     probs: Sequence[float], prefix: str = "q",
-                    count_col: str = "n") -> DataFrame:
+                    count_col: str = "n", in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (possibly none).
 
     Null, NaN and infinite values are ignored.  Output: the keys, one column per
     probability named by ``qname(p, prefix)``, and ``count_col`` (values used).
     Null keys form their own group, as in ``groupBy``.
+
+    One aggregation first measures the largest group.  When it holds at most
+    ``in_memory_limit`` values, each group's values are sorted in one task (one
+    shuffle); otherwise the ranked-run plan described in the module keeps every task
+    bounded however large a group is.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     vals = (df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
             .where(_finite(F.col("_v"))))
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else \
+        vals.agg(F.count(F.lit(1)).alias("_n"))
+    biggest = sizes.agg(F.max("_n").alias("m")).collect()[0].m or 0
+    if biggest <= in_memory_limit:
+        return _sorted_quantiles(vals, keys, probs, prefix, count_col)
+    return _ranked_quantiles(vals, keys, probs, prefix, count_col)
+
+
+def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
+    return lo + (pos - F.floor(pos)) * (hi - lo)
+
+
+def _sorted_quantiles(vals: DataFrame, keys: list, probs, prefix, count_col) -> DataFrame:
+    aggs = [F.sort_array(F.collect_list("_v")).alias("_a"), F.count(F.lit(1)).alias("_n")]
+    g = vals.groupBy(*keys).agg(*aggs) if keys else vals.agg(*aggs).where(F.col("_n") > 0)
+    out = [F.col(k) for k in keys]
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.element_at("_a", (F.floor(pos) + 1).cast("int"))
+        hi = F.element_at("_a", (F.ceil(pos) + 1).cast("int"))
+        out.append(_interpolate(lo, hi, pos).alias(qname(p, prefix)))
+    out.append(F.col("_n").cast("long").alias(count_col))
+    return g.select(*out)
+
+
+def _ranked_quantiles(vals: DataFrame, keys: list, probs, prefix, count_col) -> DataFrame:
+    df = vals
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(
@@ -82,9 +120,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
     out = [F.col(k) for k in keys]
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        out.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-                   .alias(qname(p, prefix)))
+        out.append(_interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), pos).alias(qname(p, prefix)))
     out.append(F.col("_n").cast("long").alias(count_col))
     return grouped.select(*out)
 

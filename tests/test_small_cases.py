@@ -22,12 +22,13 @@ def test_iqr_fence_on_one_to_seven_and_hundred(spark):
     assert sorted(r.v for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 7]
 
 
-def test_exact_quantiles_match_percentile_with_hot_group(spark):
+@pytest.mark.parametrize("limit", [100, 10_000_000], ids=["ranked_runs", "sorted_groups"])
+def test_exact_quantiles_match_percentile_with_hot_group(spark, limit):
     rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", float(i)) for i in range(7)]
     rows += [("hot", None), (None, 5.0), (None, 9.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, in_memory_limit=limit).collect()}
     want = {r.g: r for r in df.where("v is not null").groupBy("g").agg(
         F.percentile("v", probs).alias("q"), F.count("v").alias("n")).collect()}
     assert set(got) == set(want)
