@@ -25,8 +25,13 @@ def test_no_row_python_udf(spark, sf_small, job):
 
 
 def test_scan_is_pruned_to_needed_columns(spark, sf_small):
-    df = cleaning_jobs.province_mean_price(spark, sf_small)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        df = cleaning_jobs.province_mean_price(spark, sf_small)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas
     for s in schemas:
