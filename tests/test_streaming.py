@@ -12,7 +12,7 @@ def test_stream_scores_each_new_listing_once(spark, sf_small):
     base = tempfile.mkdtemp(prefix="stream-test-")
     src, sink, ckpt = (os.path.join(base, d) for d in ("in", "out", "ckpt"))
     test = T.read_table(spark, sf_small, "listings_test")
-    test.write.parquet(os.path.join(src, "part1"))
+    test.write.parquet(src)
     train = R.listing_frame(spark, sf_small).where("is_train")
     model = R.fit_rebased(train)
     mean = train.agg(F.avg("precio").alias("_m"))
