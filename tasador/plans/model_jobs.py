@@ -74,9 +74,14 @@ def fit_price_pipeline(train: DataFrame, features: list[str], estimator,
 
 
 def cleaned(spark: SparkSession, folder: str, recipe: str) -> DataFrame:
+    """Cleaned training and test rows of a recipe, checkpointed.
+
+    Model fits read their input many times; the checkpoint (in the session's
+    checkpoint folder) computes the recipe once and cuts its lineage, so each fit's
+    jobs plan over a small leaf instead of the whole recipe."""
     both = R.listing_frame(spark, folder)
     return {"rebased": R.clean_rebased_frame, "standard": R.clean_standard_frame,
-            "compact": R.clean_compact_frame}[recipe](both)
+            "compact": R.clean_compact_frame}[recipe](both).checkpoint()
 
 
 def _estimator(kind: str, params: dict):
@@ -92,7 +97,7 @@ def _estimator(kind: str, params: dict):
 
 
 def _price_job(spark, folder, recipe, features, kind, params, out=None) -> DataFrame:
-    rows = cleaned(spark, folder, recipe).persist()
+    rows = cleaned(spark, folder, recipe)
     train = rows.where("is_train")
     pipe = fit_price_pipeline(train, features, _estimator(kind, params))
     pred = pipe.predict(rows.where(~F.col("is_train"))).select("id", "target")
@@ -135,7 +140,7 @@ def holdout_errors(spark: SparkSession, folder: str, kind: str = "tree", recipe:
     """
     feats = features or STANDARD_FEATURES
     rows = cleaned(spark, folder, recipe).where("is_train")
-    rows = Ev.split_side(rows, percent, seed).persist()
+    rows = Ev.split_side(rows, percent, seed)
     fit_rows = rows.where(F.col("side") == "train")
     pipe = fit_price_pipeline(fit_rows, feats, _estimator(kind, params or {}))
     scored = pipe.predict(rows)
@@ -150,7 +155,7 @@ def adaboost_regression(spark: SparkSession, folder: str, rounds: int = 50,
                         max_depth: int = 3, learning_rate: float = 1.0) -> DataFrame:
     """AdaBoost.R2 with depth-3 trees on standard-recipe features; weighted-median
     prediction per test listing."""
-    rows = cleaned(spark, folder, "standard").persist()
+    rows = cleaned(spark, folder, "standard")
     train = rows.where("is_train")
     enc = E.fit_target_encoder(train, CATS, "precio")
     pipe = PricePipeline(enc, STANDARD_FEATURES, None)
@@ -300,9 +305,8 @@ def linear_svr(spark: SparkSession, folder: str, c: float = 1.0) -> DataFrame:
     stats = fit_standardizer(train, SVR_FEATURES)
     scaled = apply_standardizer(rows, stats, SVR_FEATURES).withColumns(
         {f: F.coalesce(F.col(f), F.lit(0.0)) for f in SVR_FEATURES})
-    fit_rows = scaled.where("is_train").select(*SVR_FEATURES, "precio").persist()
+    fit_rows = scaled.where("is_train").select(*SVR_FEATURES, "precio").checkpoint()
     model, _ = L.fit_linear_svr(fit_rows, SVR_FEATURES, "precio", c)
-    fit_rows.unpersist()
     return model.transform(scaled.where(~F.col("is_train")), "target").select("id", "target")
 
 
@@ -319,7 +323,7 @@ def segmented_regression(spark: SparkSession, folder: str, alpha: float = 1.0) -
     from tasador.operators.segmented import curve, fit_segments
     both = R.listing_frame(spark, folder)
     model = R.fit_rebased(both.where("is_train"), age_from_mode=True)
-    rows = model.transform(both).withColumn("band", age_segment(F.col("antiguedad"))).persist()
+    rows = model.transform(both).withColumn("band", age_segment(F.col("antiguedad"))).checkpoint()
     train = rows.where("is_train").withColumn("unit", F.try_divide("precio", "metros")).where(
         F.col("unit").isNotNull() & ~F.isnan("unit")
         & (F.abs(F.col("unit")) != F.lit(float("inf"))))
