@@ -127,18 +127,34 @@ def _ranked_quantiles(vals: DataFrame, keys: list, probs, prefix, count_col) ->
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                      probs: Sequence[float], accuracy: int = 10000, prefix: str = "q",
-                     count_col: str = "n") -> DataFrame:
+                     count_col: str = "n", exact_below: int = 1000) -> DataFrame:
     """Sketch-based quantiles per group; rank error at most ``1/accuracy`` of the
-    group size, with memory bounded by the accuracy rather than the group."""
+    group size, with memory bounded by the accuracy rather than the group.
+
+    A sketch returns one of the group's values; for a small group that can sit far from
+    the interpolated quantile, so groups of at most ``exact_below`` values (memory
+    bounded by that limit) get exact sorted quantiles instead.
+    """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     vals = (df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
             .where(_finite(F.col("_v"))))
-    agg = vals.groupBy(*keys).agg(
+    if keys:
+        sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
+        cond = [F.col(k).eqNullSafe(F.col(f"_sz{i}")) for i, k in enumerate(keys)]
+        vals = vals.join(sizes.withColumnsRenamed({k: f"_sz{i}" for i, k in enumerate(keys)}),
+                         cond).drop(*[f"_sz{i}" for i in range(len(keys))])
+    else:
+        vals = vals.crossJoin(vals.agg(F.count(F.lit(1)).alias("_gn")))
+    small = _sorted_quantiles(vals.where(F.col("_gn") <= exact_below).drop("_gn"), keys,
+                              probs, prefix, count_col)
+    large = vals.where(F.col("_gn") > exact_below).drop("_gn")
+    agg = large.groupBy(*keys).agg(
         F.percentile_approx("_v", list(map(float, probs)), accuracy).alias("_q"),
         F.count(F.lit(1)).alias(count_col))
-    return agg.select(*keys, *[F.col("_q")[i].alias(qname(p, prefix))
-                               for i, p in enumerate(probs)], count_col)
+    sketched = agg.select(*keys, *[F.col("_q")[i].alias(qname(p, prefix))
+                                   for i, p in enumerate(probs)], count_col)
+    return small.unionByName(sketched)
 
 
 def iqr_fences(df: DataFrame, keys: Sequence[str], value: str | Column,
