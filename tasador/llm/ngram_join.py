@@ -36,6 +36,8 @@ FREQUENT_SHARE = 64
 FREQUENT_LIMIT = 20_000
 # Postings of one n-gram that are shuffled into one window.
 NEIGHBOUR_GROUP = 2_048
+# N-grams of a document's prefix under which it is compared with neighbours first.
+FIRST_GRAMS = 8
 
 
 def ngram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -222,7 +224,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     component unless all its members lack an id.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     summaries = written(_summaries(docs, size), "summaries")
     known = summaries.where("n is not null").select("doc_id", "n", "digest")
     sets = written(shared_ngrams(docs, size, _frequent(summaries), buckets), "shared-ngrams")
@@ -241,7 +243,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         sets.select("digest", "n", alone.alias("alone"), F.posexplode(
             F.slice("grams", 1, F.greatest(prefix - alone, F.lit(0)).cast("int"))))
         .select(F.col("col.gram").alias("gram"), F.col("col.rank").alias("rank"), "digest", "n",
-                (F.col("alone") + F.col("pos")).alias("at")), "postings")
+                "pos", (F.col("alone") + F.col("pos")).alias("at")), "postings")
 
     def near(n1: str, n2: str):
         return 100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)
@@ -251,7 +253,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     salt = F.when(F.col("rank") > (1 << 40), F.pmod(F.xxhash64("digest"), F.lit(1024))
                   ).otherwise(salt)
     order = Window.partitionBy("gram", "salt").orderBy(F.xxhash64("digest", "gram"))
-    neighbours = (postings.withColumn("salt", salt)
+    neighbours = (postings.where(F.col("pos") < FIRST_GRAMS).withColumn("salt", salt)
                   .select("digest", "n", F.lead("digest").over(order).alias("other"),
                           F.lead("n").over(order).alias("m"))
                   .where(F.col("other").isNotNull() & near("n", "m")))
@@ -267,7 +269,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     # component against all.
     placed = written(
         postings.join(groups.withColumnRenamed("vertex", "digest"), "digest", "left")
-        .withColumn("component", F.coalesce("component", "digest")).drop("rank"), "placed")
+        .withColumn("component", F.coalesce("component", "digest")).drop("rank", "pos"), "placed")
     main = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("held"))
             .groupBy("gram").agg(F.max_by("component", "held").alias("main"),
                                  F.count(F.lit(1)).alias("components")).where("components > 1"))
@@ -276,7 +278,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         "digest", "n", "at", "component")])
     y = some.select("gram", "main", *[F.col(c).alias(f"y_{c}") for c in (
         "digest", "n", "at", "component")])
-    rest = 1 + F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at")) - 1
+    rest = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at"))
     between = x.join(y, (x["gram"] == y["gram"]) & (F.col("x_component") != F.col("y_component"))
                      & ((F.col("y_component") == F.col("main"))
                         | (F.col("x_digest") < F.col("y_digest")))
