@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from tasador.llm.storage import new_folder, written
 
 DIGEST_CHARACTERS = 64
+# State on disk.  Stores take no space in advance: with many partitions that would be most
+# of what they use.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_spaces(text: Column) -> Column:
@@ -42,17 +49,20 @@ def remember(stream: DataFrame, state_folder: str) -> DataFrame:
     """Run a stream of fingerprints into the state in ``state_folder`` until no input is
     left, and return the whole state: ``digest``, ``best`` and ``seen``."""
     spark = stream.sparkSession
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state."
-                             "RocksDBStateStoreProvider")
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (stream.groupBy("digest").agg(_staying(), F.count(F.lit(1)).alias("seen"))
          .writeStream.outputMode("update").format("noop")
          .option("checkpointLocation", state_folder).trigger(availableNow=True)
          .start().awaitTermination())
     finally:
-        spark.conf.set(provider, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(state_folder)
     best, seen = state.schema["value"].dataType.names
     return state.select(F.col("key")[state.schema["key"].dataType.names[0]].alias("digest"),
