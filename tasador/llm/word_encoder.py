@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Words remembered before the memory starts afresh (about 250 bytes each).
+# Words remembered before those seen once are forgotten (about 250 bytes each).
 MEMORY = 600_000
+# A character that closes each word when many are encoded in one call.
+MARK = "\x01"
 _BEFORE_SPACES = re.compile(r"(?<=[^ ])(?= )")
 
 
@@ -48,20 +50,58 @@ class WordEncoder:
         self._words = _Words()
         self._starts = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
+        self._seen = np.zeros(0, np.int64)
+
+    def _keep_common(self):
+        """Forget the words that were seen once, or all if that leaves too many."""
+        common = np.flatnonzero(self._seen > 1)
+        words, starts, ids = list(self._words), self._starts, self._ids
+        self._forget()
+        if len(common) > self._memory // 2:
+            return
+        for k in common.tolist():
+            self._words[words[k]] = len(self._words)
+        lens = np.diff(starts)[common]
+        self._starts = np.r_[0, np.cumsum(lens)]
+        self._ids = ids[np.repeat(starts[common] - self._starts[:-1], lens)
+                        + np.arange(self._starts[-1])]
+        self._seen = np.ones(len(common), np.int64)
+
+    def _ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text for itself, in a row, and their numbers.
+
+        Texts are joined, each closed by a marked word, because a call costs more than a
+        short word.  If a text has the mark itself, all are encoded one by one.
+        """
+        def run(parts):
+            return self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+
+        mark = run([" " + MARK])[0].ids
+        parts = ["".join([f"{t} {MARK}" for t in texts[k:k + 50]]) for k in range(0, len(texts), 50)]
+        ids = np.array([i for e in run(parts) for i in e.ids], np.uint32)
+        ends = np.flatnonzero(ids == mark[-1]) + 1
+        if len(ends) != len(texts):
+            found = [e.ids for e in run(texts)]
+            return np.array([i for x in found for i in x], np.uint32), np.array(
+                [len(x) for x in found], np.int64)
+        lens = np.diff(np.r_[0, ends]) - len(mark)
+        keep = np.ones(len(ids), bool)
+        for k in range(1, len(mark) + 1):
+            keep[ends - k] = False
+        return ids[keep], lens
 
     def _learn(self):
         words, self._words.new = self._words.new, []
-        texts = [w[0] if isinstance(w, tuple) else " " + w for w in words]
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = self._starts[-1] + np.cumsum([len(x) for x in ids])
-        self._starts = np.append(self._starts, ends)
-        self._ids = np.append(self._ids, np.array([i for x in ids for i in x], np.uint32))
+        ids, lens = self._ids_of([w[0] if isinstance(w, tuple) else " " + w for w in words])
+        self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(lens))
+        self._ids = np.append(self._ids, ids)
+        self._seen = np.append(self._seen, np.zeros(len(words), np.int64))
 
     def encode(self, texts: Sequence[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and the number of ids
         of each text with that id.  A null text is empty."""
         if len(self._words) > self._memory:
-            self._forget()
+            self._keep_common()
         words: list = []
         counts = np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
@@ -78,6 +118,7 @@ class WordEncoder:
         at = np.fromiter(map(self._words.__getitem__, words), np.int64, len(words))
         if self._words.new:
             self._learn()
+        self._seen += np.bincount(at, minlength=len(self._seen))
         lens = self._starts[at + 1] - self._starts[at]
         total = np.r_[0, np.cumsum(lens)]
         ids = self._ids[np.repeat(self._starts[at] - total[:-1], lens) + np.arange(total[-1])]
