@@ -5,16 +5,13 @@ when one group holds a large share of the rows.  ``exact_quantiles`` instead
 
 1. counts each (group, value) pair (map-side combine, shuffle on the pair, so a hot
    group spreads over many tasks),
-2. range-partitions those counts by (group, value), so each task holds a contiguous run
-   of one or a few groups,
-3. numbers the values inside each run and adds the sizes of the earlier runs of the same
-   group (a small table: one row per run and group), and
-4. keeps only the pairs that cover the ranks ``floor/ceil(p*(n-1))``.
-
-The result is exact (linear interpolation at position ``p*(n-1)``) with bounded memory
-per task.  When every group is small enough (measured first), the values of each group
-are simply sorted in one task instead.  ``approx_quantiles`` uses Spark's sketch when a
-bounded rank error is acceptable.
+2. sums those counts in fixed bins of values, 256 to a doubling, which gives the ranks that
+   each bin of a group holds, and
+3. sorts only the bins that hold the wanted ranks ``floor/ceil(p*(n-1))``.
+
+A value's bin depends on the value alone, so the result is the same however often Spark
+computes a step and however the rows are dealt.  One plan serves every group size.
+``approx_quantiles`` uses Spark's sketch when a bounded rank error is acceptable.
 """
 
 from __future__ import annotations
@@ -33,128 +30,88 @@ def qname(p: float, prefix: str = "q") -> str:
     return f"{prefix}{round(p * 10000):04d}"
 
 
-# Largest group whose values are sorted inside one task; bigger groups use ranked runs.
-IN_MEMORY_LIMIT = 2_000_000
+def _value_bin(v: Column) -> Column:
+    """An integer that never falls as the value grows, 256 steps to a doubling."""
+    size = F.floor(F.log2(F.abs(v)) * 256).cast("int") + 400_000  # log2 lies in -1074..1024
+    return F.when(v > 0, size).when(v < 0, -size).otherwise(0)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                     probs: Sequence[float], prefix: str = "q",
-                    count_col: str = "n", in_memory_limit: int = IN_MEMORY_LIMIT) -> DataFrame:
+                    count_col: str = "n") -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (possibly none).
 
     Null, NaN and infinite values are ignored.  Output: the keys, one column per
     probability named by ``qname(p, prefix)``, and ``count_col`` (values used).
     Null keys form their own group, as in ``groupBy``.
-
-    One aggregation first measures the largest group.  When it holds at most
-    ``in_memory_limit`` values, each group's values are sorted in one task (one
-    shuffle); otherwise the ranked-run plan described in the module keeps every task
-    bounded however large a group is.
     """
     keys = list(keys)
+    names = [f"_k{i}" for i in range(len(keys))]
     v = F.col(value) if isinstance(value, str) else value
-    vals = (df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
-            .where(_finite(F.col("_v"))))
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else \
-        vals.agg(F.count(F.lit(1)).alias("_n"))
-    biggest = sizes.agg(F.max("_n").alias("m")).collect()[0].m or 0
-    if biggest <= in_memory_limit:
-        return _sorted_quantiles(vals, keys, probs, prefix, count_col)
-    return _ranked_quantiles(vals, keys, probs, prefix, count_col)
-
-
-def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
-    return lo + (pos - F.floor(pos)) * (hi - lo)
-
-
-def _sorted_quantiles(vals: DataFrame, keys: list, probs, prefix, count_col) -> DataFrame:
-    aggs = [F.sort_array(F.collect_list("_v")).alias("_a"), F.count(F.lit(1)).alias("_n")]
-    g = vals.groupBy(*keys).agg(*aggs) if keys else vals.agg(*aggs).where(F.col("_n") > 0)
-    out = [F.col(k) for k in keys]
-    for p in probs:
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.element_at("_a", (F.floor(pos) + 1).cast("int"))
-        hi = F.element_at("_a", (F.ceil(pos) + 1).cast("int"))
-        out.append(_interpolate(lo, hi, pos).alias(qname(p, prefix)))
-    out.append(F.col("_n").cast("long").alias(count_col))
-    return g.select(*out)
-
-
-def _ranked_quantiles(vals: DataFrame, keys: list, probs, prefix, count_col) -> DataFrame:
-    df = vals
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(
-        parts, *[F.col(k).asc_nulls_first() for k in keys], F.col("_v").asc())
-    runs = ranged.withColumn("_run", F.spark_partition_id())
-    in_run = (Window.partitionBy("_run", *keys).orderBy("_v")
+    counts = (df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
+                        v.cast("double").alias("_v"))
+              .where(_finite(F.col("_v"))).groupBy(*names, "_v")
+              .agg(F.count(F.lit(1)).alias("_c")).withColumn("_bin", _value_bin(F.col("_v"))))
+
+    group = Window.partitionBy(*(names or [F.lit(0)]))
+    before = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (counts.groupBy(*names, "_bin").agg(F.sum("_c").alias("_held"))
+            .withColumn("_first", F.coalesce(F.sum("_held").over(before), F.lit(0)))
+            .withColumn("_n", F.sum("_held").over(group)))
+    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ranks = [r for pos in places for r in (F.floor(pos), F.ceil(pos))]
+    wanted = F.lit(False)
+    for r in ranks:
+        wanted = wanted | ((F.col("_first") <= r) & (r < F.col("_first") + F.col("_held")))
+    bins = bins.where(wanted).withColumnsRenamed({n: f"_b{n}" for n in [*names, "_bin"]})
+
+    same = F.col("_bin") == F.col("_b_bin")
+    for n in names:
+        same = same & F.col(n).eqNullSafe(F.col(f"_b{n}"))
+    in_bin = (Window.partitionBy(*names, "_bin").orderBy("_v")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    runs = runs.withColumn("_cum", F.sum("_c").over(in_run))
-
-    sizes = runs.groupBy("_run", *keys).agg(F.max("_cum").alias("_size"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    sizes = (sizes
-             .withColumn("_off", F.coalesce(F.sum("_size").over(
-                 by_group.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)),
-                 F.lit(0)))
-             .withColumn("_n", F.sum("_size").over(by_group)))
-
-    renamed = {k: f"_sk{i}" for i, k in enumerate(keys)}
-    sizes = sizes.withColumnsRenamed({"_run": "_srun", **renamed})
-    cond = [F.col("_run") == F.col("_srun")] + [
-        F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
-    ranked = (runs.join(sizes, cond)
-              .select(*[F.col(k) for k in keys], "_v",
-                      (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
-                      (F.col("_off") + F.col("_cum") - 1).alias("_last"),
-                      "_n"))
-    aggs = [F.first("_n").alias("_n")]
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        aggs.append(F.max(F.when((F.col("_first") <= lo) & (lo <= F.col("_last")),
-                                 F.col("_v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when((F.col("_first") <= hi) & (hi <= F.col("_last")),
-                                 F.col("_v"))).alias(f"_hi{i}"))
-    grouped = ranked.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        out.append(_interpolate(F.col(f"_lo{i}"), F.col(f"_hi{i}"), pos).alias(qname(p, prefix)))
-    out.append(F.col("_n").cast("long").alias(count_col))
-    return grouped.select(*out)
+    ranked = (counts.join(bins, same)
+              .withColumn("_end", F.col("_first") + F.sum("_c").over(in_bin)))
+    found = [F.max(F.when((F.col("_end") - F.col("_c") <= r) & (r < F.col("_end")), F.col("_v"))
+                   ).alias(f"_r{i}") for i, r in enumerate(ranks)]
+    grouped = ranked.groupBy(*names).agg(F.first("_n").alias("_n"), *found)
+    if not keys:
+        grouped = grouped.where(F.col("_n").isNotNull())
+    out = [F.col(n).alias(k) for k, n in zip(keys, names)]
+    for i, (p, pos) in enumerate(zip(probs, places)):
+        lo, hi = F.col(f"_r{2 * i}"), F.col(f"_r{2 * i + 1}")
+        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(qname(p, prefix)))
+    return grouped.select(*out, F.col("_n").cast("long").alias(count_col))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                      probs: Sequence[float], accuracy: int = 10000, prefix: str = "q",
-                     count_col: str = "n", exact_below: int = 1000) -> DataFrame:
-    """Sketch-based quantiles per group; rank error at most ``1/accuracy`` of the
-    group size, with memory bounded by the accuracy rather than the group.
-
-    A sketch returns one of the group's values; for a small group that can sit far from
-    the interpolated quantile, so groups of at most ``exact_below`` values (memory
-    bounded by that limit) get exact sorted quantiles instead.
+                     count_col: str = "n") -> DataFrame:
+    """Sketch-based quantiles per group; rank error at most ``1/accuracy`` of the group
+    size, with memory bounded by the accuracy rather than the group.
+
+    The sketch is asked for values at 1,025 even shares.  A result interpolates, at position
+    ``p*(n-1)``, between the values at the shares of the two ranks around it.  In a group of
+    up to 1,024 values each rank has a share of its own, so the result is exact there; in a
+    larger one it is off by a thousandth of the ranks at most.
     """
-    keys = list(keys)
+    keys, steps = list(keys), 1024
     v = F.col(value) if isinstance(value, str) else value
     vals = (df.select(*[F.col(k) for k in keys], v.cast("double").alias("_v"))
             .where(_finite(F.col("_v"))))
-    if keys:
-        sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_gn"))
-        cond = [F.col(k).eqNullSafe(F.col(f"_sz{i}")) for i, k in enumerate(keys)]
-        vals = vals.join(sizes.withColumnsRenamed({k: f"_sz{i}" for i, k in enumerate(keys)}),
-                         cond).drop(*[f"_sz{i}" for i in range(len(keys))])
-    else:
-        vals = vals.crossJoin(vals.agg(F.count(F.lit(1)).alias("_gn")))
-    small = _sorted_quantiles(vals.where(F.col("_gn") <= exact_below).drop("_gn"), keys,
-                              probs, prefix, count_col)
-    large = vals.where(F.col("_gn") > exact_below).drop("_gn")
-    agg = large.groupBy(*keys).agg(
-        F.percentile_approx("_v", list(map(float, probs)), accuracy).alias("_q"),
+    held = vals.groupBy(*keys).agg(
+        F.percentile_approx("_v", [k / steps for k in range(steps + 1)], accuracy).alias("_q"),
         F.count(F.lit(1)).alias(count_col))
-    sketched = agg.select(*keys, *[F.col("_q")[i].alias(qname(p, prefix))
-                                   for i, p in enumerate(probs)], count_col)
-    return small.unionByName(sketched)
+
+    def at(rank: Column) -> Column:
+        return F.get("_q", F.floor((rank + 1) * steps / F.col(count_col)).cast("int"))
+
+    out = []
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col(count_col) - 1)
+        lo, hi = at(F.floor(pos)), at(F.ceil(pos))
+        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(qname(p, prefix)))
+    return held.select(*keys, *out, count_col)
 
 
 def iqr_fences(df: DataFrame, keys: Sequence[str], value: str | Column,

@@ -2,9 +2,8 @@
 AdaBoost and ensembles.
 
 Tree counts: the ``*_PRESET`` dictionaries in ``tasador.operators.trees`` hold the full
-settings (e.g. 500 boosting rounds).  The pricing jobs take ``n_trees``; its default is
-a short run of ``QUICK_TREES`` rounds so that a job finishes in seconds on a single
-machine, and ``n_trees=None`` uses the full preset.
+settings (e.g. 500 boosting rounds).  The pricing jobs fit them unless ``n_trees`` names
+another number of trees.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from tasador.sources import tables as T
 from tasador.sources.sinks import write_submission
 
 CATS = T.CATEGORY_COLUMNS
-QUICK_TREES = 20
 
 REBASED_FEATURES = ["tipodepropiedad", "ciudad", "provincia", "idzona", "antiguedad",
                     "habitaciones", "garages", "banos", "metroscubiertos", "metrostotales",
@@ -107,7 +105,7 @@ def _price_job(spark, folder, recipe, features, kind, params, out=None) -> DataF
 
 
 def predict_prices_boosting(spark: SparkSession, folder: str,
-                            n_trees: int | None = QUICK_TREES, out: str | None = None) -> DataFrame:
+                            n_trees: int | None = None, out: str | None = None) -> DataFrame:
     """Boosted trees on rebased-recipe features with target-encoded categories; one
     prediction per test listing (written as a submission when ``out`` is given)."""
     return _price_job(spark, folder, "rebased", REBASED_FEATURES, "boosting",
@@ -115,7 +113,7 @@ def predict_prices_boosting(spark: SparkSession, folder: str,
 
 
 def predict_prices_forest(spark: SparkSession, folder: str, preset: str = "A",
-                          n_trees: int | None = QUICK_TREES, out: str | None = None) -> DataFrame:
+                          n_trees: int | None = None, out: str | None = None) -> DataFrame:
     """Random forest: preset A on standard-recipe features, preset B on compact ones."""
     if preset == "A":
         return _price_job(spark, folder, "standard", STANDARD_FEATURES, "forest",

@@ -22,13 +22,13 @@ def test_iqr_fence_on_one_to_seven_and_hundred(spark):
     assert sorted(r.v for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 7]
 
 
-@pytest.mark.parametrize("limit", [100, 10_000_000], ids=["ranked_runs", "sorted_groups"])
-def test_exact_quantiles_match_percentile_with_hot_group(spark, limit):
+def test_exact_quantiles_match_percentile_with_hot_group(spark):
     rows = [("hot", float(i % 97)) for i in range(3000)] + [("cold", float(i)) for i in range(7)]
-    rows += [("hot", None), (None, 5.0), (None, 9.0)]
+    rows += [("hot", None), (None, 5.0), (None, 9.0), ("mixed", -3.0), ("mixed", 0.0),
+             ("mixed", -3.5), ("mixed", 1e-300), ("mixed", 2e300)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, in_memory_limit=limit).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
     want = {r.g: r for r in df.where("v is not null").groupBy("g").agg(
         F.percentile("v", probs).alias("q"), F.count("v").alias("n")).collect()}
     assert set(got) == set(want)
@@ -38,6 +38,20 @@ def test_exact_quantiles_match_percentile_with_hot_group(spark, limit):
             assert got[g][qname(p)] == pytest.approx(w.q[i], rel=1e-12)
 
 
+@pytest.mark.parametrize("cached, reuse", [(True, "true"), (False, "false")])
+def test_exact_quantiles_of_a_large_group(spark, cached, reuse):
+    df = spark.range(2_400_000).selectExpr("1 as g", "cast(xxhash64(id) % 1000003 as double) v")
+    df = df.cache() if cached else df
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = exact_quantiles(df, ["g"], "v", [0.25, 0.75]).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = df.agg(F.percentile("v", [0.25, 0.75])).first()[0]
+    df.unpersist()
+    assert [got[qname(0.25)], got[qname(0.75)]] == pytest.approx(want, rel=1e-12)
+
+
 def test_group_mode_fill_ties_to_smallest(spark):
     df = spark.createDataFrame([(1, "a", 1.0), (2, "a", 1.0), (3, "a", 2.0), (4, "a", 2.0),
                                 (5, "a", None), (6, None, None)], "id long, g string, v double")
