@@ -34,6 +34,8 @@ from tasador.llm.text_arrays import (LOWER, mix, text_slices, window_hashes, wor
 # the global order and spreads work.  Results do not depend on it.
 FREQUENT_SHARE = 64
 FREQUENT_LIMIT = 20_000
+# An n-gram's rank is the number of sets that have it; frequent ones stand behind all others.
+FREQUENT_RANK = 1 << 40
 # Postings of one n-gram that are shuffled into one window.
 NEIGHBOUR_GROUP = 2_048
 # N-grams of a document's prefix under which it is compared with neighbours first.
@@ -98,13 +100,13 @@ def _summaries(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _frequent(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``FREQUENT_LIMIT`` n-grams, sorted by hash, with their ranks by frequency."""
+    """At most ``FREQUENT_LIMIT`` n-grams, sorted by hash, with the documents counted."""
     rows = (summaries.where("n is null").groupBy("gram").agg(F.sum("count").alias("count"))
             .orderBy(F.desc("count"), "gram").limit(FREQUENT_LIMIT).collect())
     grams = np.array([r["gram"] for r in rows], np.int64)
-    rank = np.arange(len(rows), 0, -1, dtype=np.int64)
+    held = np.array([r["count"] for r in rows], np.int64)
     order = np.argsort(grams)
-    return grams[order], rank[order]
+    return grams[order], held[order]
 
 
 def _found_in(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +125,7 @@ def shared_ngrams(docs: DataFrame, size: int, frequent: tuple[np.ndarray, np.nda
     Hashes travel packed, grouped by bucket.  Copies within a batch travel once, and
     frequent n-grams are dealt by document, so no bucket gets all rows of a common one.
     """
-    often, rank = frequent
+    often, held_often = frequent
 
     def deal(batches):
         for batch in batches:
@@ -173,7 +175,7 @@ def shared_ngrams(docs: DataFrame, size: int, frequent: tuple[np.ndarray, np.nda
         ranks = np.repeat(held, held)
         common, at = _found_in(grams, often)
         if common.any():  # behind every counted n-gram, the most frequent last
-            ranks = np.where(common, (1 << 40) + rank[at], ranks)
+            ranks = np.where(common, FREQUENT_RANK + held_often[at], ranks)
         keep = ranks > 1
         grams, digests, sizes, ranks = (x[keep] for x in (grams, digests, sizes, ranks))
         order = np.argsort(digests, kind="stable")
@@ -248,10 +250,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     def near(n1: str, n2: str):
         return 100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)
 
-    salt = F.pmod(F.xxhash64("digest"), F.greatest(
-        F.lit(1), F.ceil(F.least("rank", F.lit(1 << 40)) / NEIGHBOUR_GROUP)))
-    salt = F.when(F.col("rank") > (1 << 40), F.pmod(F.xxhash64("digest"), F.lit(1024))
-                  ).otherwise(salt)
+    held = F.when(F.col("rank") > FREQUENT_RANK, F.col("rank") - FREQUENT_RANK).otherwise(
+        F.col("rank"))
+    salt = F.pmod(F.xxhash64("digest"), F.ceil(held / NEIGHBOUR_GROUP))
     order = Window.partitionBy("gram", "salt").orderBy(F.xxhash64("digest", "gram"))
     neighbours = (postings.where(F.col("pos") < FIRST_GRAMS).withColumn("salt", salt)
                   .select("digest", "n", F.lead("digest").over(order).alias("other"),
