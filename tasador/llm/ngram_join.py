@@ -36,6 +36,9 @@ FREQUENT_SHARE = 64
 FREQUENT_LIMIT = 20_000
 # An n-gram's rank is the number of sets that have it; frequent ones stand behind all others.
 FREQUENT_RANK = 1 << 40
+# Ranks at which a new fragment of the global order begins: n-grams held by 2 or 3 sets,
+# by 4 to 15, ... and the frequent ones.
+FRAGMENT_STARTS = np.array([1 << 2, 1 << 4, 1 << 8, 1 << 16, 1 << 32])
 # Postings of one n-gram that are shuffled into one window.
 NEIGHBOUR_GROUP = 2_048
 # N-grams of a document's prefix under which it is compared with neighbours first.
@@ -119,8 +122,10 @@ def _found_in(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def shared_ngrams(docs: DataFrame, size: int, frequent: tuple[np.ndarray, np.ndarray],
                   buckets: int) -> DataFrame:
-    """``(digest, n, grams)`` for each distinct set: its n-grams that other sets have too,
-    in the global order (as structs ``rank, gram``).
+    """The n-grams that each distinct set shares with others, one row per fragment of the
+    global order: ``digest``, ``n`` (size of the set), ``fragment``, ``grams`` (structs
+    ``rank, gram`` in order), ``before`` (how many earlier fragments hold) and ``shared``
+    (how many all hold).
 
     Hashes travel packed, grouped by bucket.  Copies within a batch travel once, and
     frequent n-grams are dealt by document, so no bucket gets all rows of a common one.
@@ -178,21 +183,30 @@ def shared_ngrams(docs: DataFrame, size: int, frequent: tuple[np.ndarray, np.nda
             ranks = np.where(common, FREQUENT_RANK + held_often[at], ranks)
         keep = ranks > 1
         grams, digests, sizes, ranks = (x[keep] for x in (grams, digests, sizes, ranks))
-        order = np.argsort(digests, kind="stable")
-        digests, grams, ranks = digests[order], grams[order], ranks[order]
-        starts = np.flatnonzero(np.r_[True, digests[1:] != digests[:-1]]) if len(digests) \
-            else np.zeros(0, np.int64)
+        cut = np.searchsorted(FRAGMENT_STARTS, ranks, "right")
+        order = np.lexsort((cut, digests))
+        digests, sizes, cut, grams, ranks = (x[order] for x in (digests, sizes, cut, grams, ranks))
+        new = np.ones(len(digests), bool)
+        new[1:] = (digests[1:] != digests[:-1]) | (cut[1:] != cut[:-1])
+        starts = np.flatnonzero(new)
         offsets = pa.array(np.r_[starts, len(digests)].astype(np.int32))
         pairs = pa.StructArray.from_arrays([pa.array(ranks), pa.array(grams)], ["rank", "gram"])
-        return pa.table({"digest": digests[starts], "n": sizes[order][starts].astype(np.int64),
+        return pa.table({"digest": digests[starts], "n": sizes[starts].astype(np.int64),
+                         "fragment": cut[starts].astype(np.int32),
                          "grams": pa.ListArray.from_arrays(offsets, pairs)})
 
     dealt = docs.select("text").mapInArrow(
         deal, "bucket int, digests binary, sizes binary, counts binary, grams binary")
     parts = dealt.groupBy("bucket").applyInArrow(
-        count, "digest long, n long, grams array<struct<rank:long,gram:long>>")
-    return parts.groupBy("digest").agg(
-        F.first("n").alias("n"), F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
+        count, "digest long, n long, fragment int, grams array<struct<rank:long,gram:long>>")
+    own = Window.partitionBy("digest")
+    size = F.size("grams")
+    # Dealt by digest once, which serves the grouping and both windows.
+    return (parts.repartition("digest").groupBy("digest", "fragment")
+            .agg(F.first("n").alias("n"),
+                 F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
+            .withColumn("before", F.sum(size).over(own.orderBy("fragment")) - size)
+            .withColumn("shared", F.sum(size).over(own)))
 
 
 def _need(n1: str, n2: str, percent: int):
@@ -202,8 +216,8 @@ def _need(n1: str, n2: str, percent: int):
 
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b, na, nb)`` that are similar, by their summed fragment overlaps."""
-    left = fragments.select(F.col("digest").alias("a"), "fragment", F.col("grams").alias("ga"))
-    right = fragments.select(F.col("digest").alias("b"), "fragment", F.col("grams").alias("gb"))
+    left = fragments.select(F.col("digest").alias("a"), "fragment", F.col("grams.gram").alias("ga"))
+    right = fragments.select(F.col("digest").alias("b"), "fragment", F.col("grams.gram").alias("gb"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "na", "nb",
                        F.size(F.array_intersect("ga", "gb")).cast("long").alias("overlap")))
@@ -229,21 +243,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     summaries = written(_summaries(docs, size), "summaries")
     known = summaries.where("n is not null").select("doc_id", "n", "digest")
-    sets = written(shared_ngrams(docs, size, _frequent(summaries), buckets), "shared-ngrams")
-
-    # Fragments of the global order: n-grams held by 2-3 sets, 4-15, 16-255, ... sets.
-    cut = F.floor(F.log2(F.log2(F.col("g.rank").cast("double")))).cast("int")
-    fragments = written(
-        sets.select("digest", F.explode("grams").alias("g"))
-        .groupBy("digest", cut.alias("fragment"))
-        .agg(F.collect_list("g.gram").alias("grams")), "fragments")
+    fragments = written(shared_ngrams(docs, size, _frequent(summaries), buckets), "fragments")
 
     # N-grams of no other set come first in the order; the prefix goes on after them.
-    alone = F.col("n") - F.size("grams")
+    alone = F.col("n") - F.col("shared")
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     postings = written(
-        sets.select("digest", "n", alone.alias("alone"), F.posexplode(
-            F.slice("grams", 1, F.greatest(prefix - alone, F.lit(0)).cast("int"))))
+        fragments.select("digest", "n", "before", alone.alias("alone"), F.posexplode(
+            F.slice("grams", 1, F.greatest(prefix - alone - F.col("before"), F.lit(0)).cast("int"))))
+        .withColumn("pos", F.col("before") + F.col("pos"))
         .select(F.col("col.gram").alias("gram"), F.col("col.rank").alias("rank"), "digest", "n",
                 "pos", (F.col("alone") + F.col("pos")).alias("at")), "postings")
 
@@ -293,7 +301,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     if more.isEmpty():
         joined = groups
     else:
-        joined = connected_components(links.union(more))
+        joined = connected_components(groups.union(more))
 
     named = known.join(joined.withColumnRenamed("vertex", "digest"), "digest", "left").select(
         "doc_id", "n", F.coalesce("component", "digest").alias("component"))

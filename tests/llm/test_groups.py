@@ -6,9 +6,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tasador.llm.components import connected_components
+from tasador.llm.components import connected_components, stars_of
 from tasador.llm.ngram_join import similar_documents
 from tasador.llm.streaming_dedup import find_copies, fingerprints, remember
 from tests.llm.conftest import sentence
@@ -77,6 +78,25 @@ def test_components_of_paths_and_stars(spark):
     assert got == {i: 0 for i in range(41)} | {100 + i: 100 for i in range(30)}
 
 
+@pytest.mark.parametrize("edges", [0, 1, 7, 400])
+def test_stars_equal_a_search_from_each_vertex(edges):
+    rng = np.random.default_rng(edges)
+    a, b = rng.integers(-150, 150, (2, edges))
+    near = {}
+    for x, y in zip(a.tolist(), b.tolist()):
+        near.setdefault(x, set()).add(y)
+        near.setdefault(y, set()).add(x)
+    expected = {}
+    for vertex in sorted(near):
+        todo = [vertex]
+        while todo:
+            if (v := todo.pop()) not in expected:
+                expected[v] = vertex
+                todo += near[v]
+    vertices, least = stars_of(a, b)
+    assert dict(zip(vertices.tolist(), least.tolist())) == expected
+
+
 def copies(rows):
     groups = {}
     for doc, text in rows:
