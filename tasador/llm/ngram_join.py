@@ -11,8 +11,9 @@ separately and summed; the sum decides.  What keeps this affordable:
   so only those are looked up.  Very frequent n-grams stand last in the order.
 * **Linked groups are not expanded.**  The result is the connected components.  First each
   document is compared with its neighbours in a shuffled list of every prefix n-gram; that
-  joins dense groups at linear cost.  Then every remaining candidate pair *between*
-  different components is compared, so no link between components is lost.
+  joins dense groups at linear cost.  Then the likeliest pairs between components are
+  compared, and last every candidate pair whose ends are still in different components, so
+  no link between components is lost.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ FRAGMENT_STARTS = np.array([1 << 2, 1 << 4, 1 << 8, 1 << 16, 1 << 32])
 NEIGHBOUR_GROUP = 2_048
 # N-grams of a document's prefix under which it is compared with neighbours first.
 FIRST_GRAMS = 8
+# Pairs of any two components that are compared before all others.
+LIKELY_PAIRS = 8
 
 
 def ngram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -215,7 +218,7 @@ def _need(n1: str, n2: str, percent: int):
 
 
 def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b, na, nb)`` that are similar, by their summed fragment overlaps."""
+    """The ends of the pairs ``(a, b, na, nb)`` that are similar, by their summed fragment overlaps."""
     left = fragments.select(F.col("digest").alias("a"), "fragment", F.col("grams.gram").alias("ga"))
     right = fragments.select(F.col("digest").alias("b"), "fragment", F.col("grams.gram").alias("gb"))
     partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -292,16 +295,38 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
                      & ((F.col("y_component") == F.col("main"))
                         | (F.col("x_digest") < F.col("y_digest")))
                      & near("x_n", "y_n") & (rest * (100 + percent) >= _need("x_n", "y_n", percent)))
-    second = between.select(
-        F.least("x_digest", "y_digest").alias("a"), F.greatest("x_digest", "y_digest").alias("b"),
-        F.when(F.col("x_digest") < F.col("y_digest"), F.col("x_n")).otherwise(F.col("y_n")).alias("na"),
-        F.when(F.col("x_digest") < F.col("y_digest"), F.col("y_n")).otherwise(F.col("x_n")).alias("nb"),
-    ).distinct()
-    more = written(_verified(second, fragments, percent), "links")
-    if more.isEmpty():
-        joined = groups
-    else:
-        joined = connected_components(groups.union(more))
+    swap = F.col("x_digest") > F.col("y_digest")
+
+    def end(name: str, first: str, other: str):
+        return F.when(swap, F.col(f"{other}_{name}")).otherwise(F.col(f"{first}_{name}"))
+
+    # All n-grams that both prefixes have are known here.  Those that follow the last of
+    # them in the shorter remainder are the most that the sets can still share.
+    most = F.count(F.lit(1)) + F.least(F.col("na") - F.max("at_a"), F.col("nb") - F.max("at_b")) - 1
+    second = written(
+        between.select(end("digest", "x", "y").alias("a"), end("digest", "y", "x").alias("b"),
+                       end("n", "x", "y").alias("na"), end("n", "y", "x").alias("nb"),
+                       end("at", "x", "y").alias("at_a"), end("at", "y", "x").alias("at_b"),
+                       F.least("x_component", "y_component").alias("c1"),
+                       F.greatest("x_component", "y_component").alias("c2"))
+        .groupBy("a", "b", "na", "nb", "c1", "c2").agg(most.alias("most"))
+        .where(F.col("most") * (100 + percent) >= _need("na", "nb", percent)), "pairs")
+
+    # The likeliest pairs of any two components go first.  What they join needs no more
+    # comparisons; every other pair is still compared.
+    likely = Window.partitionBy("c1", "c2").orderBy(
+        F.desc(F.col("most") / (F.col("na") + F.col("nb"))), "a", "b")
+    tried = written(second.withColumn("place", F.row_number().over(likely))
+                    .where(F.col("place") <= LIKELY_PAIRS).drop("place"), "likely")
+    groups = connected_components(written(
+        groups.union(_verified(tried, fragments, percent)), "links"))
+    ends = [groups.select(F.col("vertex").alias(v), F.col("component").alias(f"{v}_now"))
+            for v in ("a", "b")]
+    left = (second.join(tried.select("a", "b"), ["a", "b"], "left_anti")
+            .join(ends[0], "a", "left").join(ends[1], "b", "left")
+            .where(F.coalesce("a_now", "a") != F.coalesce("b_now", "b")))
+    more = written(_verified(left, fragments, percent), "links")
+    joined = groups if more.isEmpty() else connected_components(groups.union(more))
 
     named = known.join(joined.withColumnRenamed("vertex", "digest"), "digest", "left").select(
         "doc_id", "n", F.coalesce("component", "digest").alias("component"))
