@@ -10,6 +10,7 @@ from tasador.operators import linear as L
 from tasador.operators import trees as TR
 from tasador.operators.segmented import cubic_ridge_points
 from tasador.plans import model_jobs as M
+from tasador.plans import selection_jobs
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,16 @@ def test_pricing_jobs_cover_every_test_listing(spark, sf_small):
         assert {r.id for r in out} == test_ids, job.__name__
         assert all(r.target is not None and math.isfinite(r.target) for r in out
                    if job is not M.segmented_regression)
+
+
+def test_default_models_set_columns_only(spark):
+    for model in TR.default_models("precio").values():
+        assert {p.name for p in model.params if model.isSet(p)} == {"labelCol", "featuresCol"}
+
+
+def test_compared_models_have_finite_errors(spark, sf_mid):
+    rows = {r.model: r for r in selection_jobs.compare_models(spark, sf_mid).collect()}
+    assert set(rows) == {"adaboost_regression", "random_forest", "boosted_trees", "linear_svr",
+                         "lasso", "linear_regression"}
+    assert all(math.isfinite(r.rmsle) and math.isfinite(r.train_rmsle) for r in rows.values())
+    assert rows["random_forest"].n_invalid == 0
