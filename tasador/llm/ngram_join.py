@@ -11,9 +11,10 @@ separately and summed; the sum decides.  What keeps this affordable:
   so only those are looked up.  Very frequent n-grams stand last in the order.
 * **Linked groups are not expanded.**  The result is the connected components.  First each
   document is compared with its neighbours in a shuffled list of every prefix n-gram; that
-  joins dense groups at linear cost.  Then the likeliest pairs between components are
-  compared, and last every candidate pair whose ends are still in different components, so
-  no link between components is lost.
+  joins dense groups at linear cost.  Then one set of each component is compared with those
+  of the components it shares prefix n-grams with.  Where their distance leaves room for a
+  link of other members, all members are compared, block by block, so no link between
+  components is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.llm.components import connected_components
@@ -44,8 +45,8 @@ FRAGMENT_STARTS = np.array([1 << 2, 1 << 4, 1 << 8, 1 << 16, 1 << 32])
 NEIGHBOUR_GROUP = 2_048
 # N-grams of a document's prefix under which it is compared with neighbours first.
 FIRST_GRAMS = 8
-# Pairs of any two components that are compared before all others.
-LIKELY_PAIRS = 8
+# N-grams of the sets of a component that are compared with others in one task.
+BLOCK_GRAMS = 1 << 17
 
 
 def ngram_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -212,21 +213,108 @@ def shared_ngrams(docs: DataFrame, size: int, frequent: tuple[np.ndarray, np.nda
             .withColumn("shared", F.sum(size).over(own)))
 
 
-def _need(n1: str, n2: str, percent: int):
-    """Shared n-grams with which two sets of these sizes are similar, times 100 + percent."""
-    return F.lit(percent) * (F.col(n1) + F.col(n2))
-
-
-def _verified(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The ends of the pairs ``(a, b, na, nb)`` that are similar, by their summed fragment overlaps."""
-    left = fragments.select(F.col("digest").alias("a"), "fragment", F.col("grams.gram").alias("ga"))
-    right = fragments.select(F.col("digest").alias("b"), "fragment", F.col("grams.gram").alias("gb"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``a, b, na, nb, overlap`` of the pairs ``(a, b)`` that share an n-gram: the sizes of both
+    sets and the sum of their overlaps in each fragment."""
+    left = fragments.select(F.col("digest").alias("a"), "fragment", F.col("n").alias("na"),
+                            F.col("grams.gram").alias("ga"))
+    right = fragments.select(F.col("digest").alias("b"), "fragment", F.col("n").alias("nb"),
+                             F.col("grams.gram").alias("gb"))
+    partial = (pairs.select("a", "b").join(left, "a").join(right, ["b", "fragment"])
                .select("a", "b", "na", "nb",
                        F.size(F.array_intersect("ga", "gb")).cast("long").alias("overlap")))
-    return (partial.groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("overlap"))
-            .where(F.col("overlap") * (100 + percent) >= _need("na", "nb", percent))
-            .select("a", "b"))
+    return partial.groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("overlap"))
+
+
+def _reaches(shared: Column, total: Column, percent: int) -> Column:
+    """Whether sets of ``total`` n-grams together are similar if they share ``shared``."""
+    return shared * (100 + percent) >= total * percent
+
+
+def _distance() -> Column:
+    """Jaccard distance of the rows of ``_overlaps``."""
+    return 1 - F.col("overlap") / (F.col("na") + F.col("nb") - F.col("overlap"))
+
+
+def _first_links(table: pa.Table, percent: int) -> pa.Table:
+    """``(a, b)``: each asking set ``a`` with a similar one among the others, if there is one.
+
+    Rows are the fragments of sets: ``asks, digest, n, fragment, grams``.
+    """
+    asks, digest, n, fragment = (table.column(c).to_numpy() for c in (
+        "asks", "digest", "n", "fragment"))
+    grams = table.column("grams").combine_chunks()
+    offsets, values = grams.offsets.to_numpy(), grams.values.to_numpy()
+    names, first, at = np.unique(digest[~asks], return_index=True, return_inverse=True)
+    sizes = n[~asks][first]
+    rows, index = np.flatnonzero(~asks), {}
+    for f in np.unique(fragment[rows]):
+        own = fragment[rows] == f
+        held = [values[offsets[r]:offsets[r + 1]] for r in rows[own]]
+        owner = np.repeat(at[own], [len(x) for x in held])
+        held = np.concatenate(held)
+        order = np.argsort(held)
+        index[f] = held[order], owner[order]
+
+    links = []
+    rows = np.flatnonzero(asks)
+    rows = rows[np.argsort(digest[rows], kind="stable")]
+    for own in np.split(rows, np.flatnonzero(np.diff(digest[rows])) + 1) if len(rows) else ():
+        overlap = np.zeros(len(names), np.int64)
+        for r in own:
+            if fragment[r] not in index:
+                continue
+            held, owner = index[fragment[r]]
+            wanted = values[offsets[r]:offsets[r + 1]]
+            low = np.searchsorted(held, wanted)
+            count = np.searchsorted(held, wanted, "right") - low
+            hits = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            overlap += np.bincount(owner[hits], minlength=len(names))
+        similar = np.flatnonzero(overlap * (100 + percent) >= (sizes + n[own[0]]) * percent)
+        if len(similar):
+            links.append((digest[own[0]], names[similar[0]]))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def _links_between(pairs: DataFrame, members: DataFrame, fragments: DataFrame,
+                   percent: int) -> DataFrame:
+    """Links between the components ``a`` and ``b`` of each pair, if they have any.
+
+    All sets of the smaller component are compared with all of the larger, block by block:
+    each task gets about ``BLOCK_GRAMS`` n-grams of either side, however large both are, and
+    returns one link a set.  ``members`` has the ``component`` of each ``digest`` and how many
+    n-grams it has (``shared``).
+    """
+    sizes = members.groupBy("component").agg(F.sum("shared").alias("grams"))
+    sized = pairs
+    for c in ("a", "b"):
+        sized = sized.join(sizes.toDF(c, f"{c}_grams"), c)
+    swap = F.col("a_grams") > F.col("b_grams")
+    sized = written(sized.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("few"),
+                                 F.when(swap, F.col("a")).otherwise(F.col("b")).alias("many"),
+                                 F.least("a_grams", "b_grams").alias("asking"),
+                                 F.greatest("a_grams", "b_grams").alias("held")), "compared")
+    blocks = sized.groupBy("many").agg(
+        F.ceil(F.max("held") / BLOCK_GRAMS).alias("blocks"),
+        F.ceil(F.sum("asking") / BLOCK_GRAMS).alias("parts"))
+
+    def deal(count: str) -> Column:
+        return F.pmod(F.xxhash64("digest"), F.col(count))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    asking = (sized.select("few", "many").join(members.withColumnRenamed("component", "few"), "few")
+              .join(blocks, "many")
+              .select("many", "digest", F.lit(True).alias("asks"), each("blocks").alias("block"),
+                      deal("parts").alias("part")))
+    held = (blocks.join(members.withColumnRenamed("component", "many"), "many")
+            .select("many", "digest", F.lit(False).alias("asks"), deal("blocks").alias("block"),
+                    each("parts").alias("part")))
+    sets = fragments.select("digest", "n", "fragment", F.col("grams.gram").alias("grams"))
+    return (asking.union(held).join(sets, "digest").groupBy("many", "block", "part")
+            .applyInArrow(lambda table: _first_links(table, percent), "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
@@ -258,8 +346,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
         .select(F.col("col.gram").alias("gram"), F.col("col.rank").alias("rank"), "digest", "n",
                 "pos", (F.col("alone") + F.col("pos")).alias("at")), "postings")
 
-    def near(n1: str, n2: str):
-        return 100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)
+    def similar(pairs: DataFrame) -> DataFrame:
+        return _overlaps(pairs, fragments).where(
+            _reaches(F.col("overlap"), F.col("na") + F.col("nb"), percent)).select("a", "b")
 
     held = F.when(F.col("rank") > FREQUENT_RANK, F.col("rank") - FREQUENT_RANK).otherwise(
         F.col("rank"))
@@ -268,65 +357,55 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 75) -> Data
     neighbours = (postings.where(F.col("pos") < FIRST_GRAMS).withColumn("salt", salt)
                   .select("digest", "n", F.lead("digest").over(order).alias("other"),
                           F.lead("n").over(order).alias("m"))
-                  .where(F.col("other").isNotNull() & near("n", "m")))
-    first = neighbours.select(
-        F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b"),
-        F.when(F.col("digest") < F.col("other"), F.col("n")).otherwise(F.col("m")).alias("na"),
-        F.when(F.col("digest") < F.col("other"), F.col("m")).otherwise(F.col("n")).alias("nb"),
-    ).distinct()
-    links = written(_verified(first, fragments, percent), "links")
-    groups = connected_components(links)
-
-    # Pairs between components: of each n-gram's postings, those outside its largest
-    # component against all.
-    placed = written(
-        postings.join(groups.withColumnRenamed("vertex", "digest"), "digest", "left")
-        .withColumn("component", F.coalesce("component", "digest")).drop("rank", "pos"), "placed")
-    main = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("held"))
-            .groupBy("gram").agg(F.max_by("component", "held").alias("main"),
-                                 F.count(F.lit(1)).alias("components")).where("components > 1"))
-    some = placed.join(main.select("gram", "main"), "gram")
-    x = some.where("component <> main").select("gram", *[F.col(c).alias(f"x_{c}") for c in (
-        "digest", "n", "at", "component")])
-    y = some.select("gram", "main", *[F.col(c).alias(f"y_{c}") for c in (
-        "digest", "n", "at", "component")])
-    rest = F.least(F.col("x_n") - F.col("x_at"), F.col("y_n") - F.col("y_at"))
-    between = x.join(y, (x["gram"] == y["gram"]) & (F.col("x_component") != F.col("y_component"))
-                     & ((F.col("y_component") == F.col("main"))
-                        | (F.col("x_digest") < F.col("y_digest")))
-                     & near("x_n", "y_n") & (rest * (100 + percent) >= _need("x_n", "y_n", percent)))
-    swap = F.col("x_digest") > F.col("y_digest")
-
-    def end(name: str, first: str, other: str):
-        return F.when(swap, F.col(f"{other}_{name}")).otherwise(F.col(f"{first}_{name}"))
-
-    # All n-grams that both prefixes have are known here.  Those that follow the last of
-    # them in the shorter remainder are the most that the sets can still share.
-    most = F.count(F.lit(1)) + F.least(F.col("na") - F.max("at_a"), F.col("nb") - F.max("at_b")) - 1
-    second = written(
-        between.select(end("digest", "x", "y").alias("a"), end("digest", "y", "x").alias("b"),
-                       end("n", "x", "y").alias("na"), end("n", "y", "x").alias("nb"),
-                       end("at", "x", "y").alias("at_a"), end("at", "y", "x").alias("at_b"),
-                       F.least("x_component", "y_component").alias("c1"),
-                       F.greatest("x_component", "y_component").alias("c2"))
-        .groupBy("a", "b", "na", "nb", "c1", "c2").agg(most.alias("most"))
-        .where(F.col("most") * (100 + percent) >= _need("na", "nb", percent)), "pairs")
-
-    # The likeliest pairs of any two components go first.  What they join needs no more
-    # comparisons; every other pair is still compared.
-    likely = Window.partitionBy("c1", "c2").orderBy(
-        F.desc(F.col("most") / (F.col("na") + F.col("nb"))), "a", "b")
-    tried = written(second.withColumn("place", F.row_number().over(likely))
-                    .where(F.col("place") <= LIKELY_PAIRS).drop("place"), "likely")
+                  .where(F.col("other").isNotNull()
+                         & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))))
+    first = neighbours.select(F.least("digest", "other").alias("a"),
+                              F.greatest("digest", "other").alias("b")).distinct()
+    groups = connected_components(written(similar(first), "links"))
+
+    # The set that names a component is its pivot.  ``away`` is a set's distance from it.
+    away = _overlaps(groups.where("vertex <> component").select(
+        F.col("component").alias("a"), F.col("vertex").alias("b")), fragments)
+    members = written(
+        fragments.where("before = 0").select("digest", "shared")
+        .join(groups.withColumnRenamed("vertex", "digest"), "digest", "left")
+        .join(away.select(F.col("b").alias("digest"), _distance().alias("away")), "digest", "left")
+        .select("digest", "shared", F.coalesce("component", "digest").alias("component"),
+                F.coalesce("away", (F.col("digest") != F.coalesce("component", "digest"))
+                           .cast("double")).alias("away")), "members")
+
+    # Components that meet under an n-gram and may hold a similar pair by their sizes.
+    sides = postings.join(members, "digest").groupBy("gram", "component").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"),
+        F.max(F.col("n") - F.col("at")).alias("rest"))
+    x, y = (sides.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in sides.columns[1:]])
+            for side in "xy")
+    meet = written(x.join(y, "gram").where(
+        (F.col("x_component") < F.col("y_component"))
+        & (100 * F.col("x_most") >= percent * F.col("y_least"))
+        & (100 * F.col("y_most") >= percent * F.col("x_least"))
+        & _reaches(F.least("x_rest", "y_rest"), F.col("x_least") + F.col("y_least"), percent)
+    ).select(F.col("x_component").alias("a"), F.col("y_component").alias("b")).distinct(),
+        "meetings")
+    pivots = written(_overlaps(meet, fragments), "pivots")
     groups = connected_components(written(
-        groups.union(_verified(tried, fragments, percent)), "links"))
-    ends = [groups.select(F.col("vertex").alias(v), F.col("component").alias(f"{v}_now"))
-            for v in ("a", "b")]
-    left = (second.join(tried.select("a", "b"), ["a", "b"], "left_anti")
-            .join(ends[0], "a", "left").join(ends[1], "b", "left")
-            .where(F.coalesce("a_now", "a") != F.coalesce("b_now", "b")))
-    more = written(_verified(left, fragments, percent), "links")
-    joined = groups if more.isEmpty() else connected_components(groups.union(more))
+        groups.union(pivots.where(_reaches(F.col("overlap"), F.col("na") + F.col("nb"), percent))
+                     .select("a", "b")), "links"))
+
+    # Distances obey the triangle inequality: two components hold no similar pair if their
+    # pivots are further apart than their sets are from the pivots, and the limit.
+    radius = members.groupBy("component").agg(F.max("away").alias("away"))
+    close = meet.join(pivots.select("a", "b", _distance().alias("gap")), ["a", "b"], "left")
+    for c in ("a", "b"):
+        close = (close.join(radius.toDF(c, f"{c}_away"), c)
+                 .join(groups.toDF(c, f"{c}_now"), c, "left"))
+    reach = F.col("a_away") + F.col("b_away")
+    close = close.where(
+        (reach > 0) & (F.coalesce("gap", F.lit(1.0)) - reach <= 1 - percent / 100 + 1e-9)
+        & (F.coalesce("a_now", "a") != F.coalesce("b_now", "b"))).select("a", "b")
+    more = written(_links_between(close, members, fragments, percent), "links")
+    joined = groups if more.isEmpty() else connected_components(
+        written(groups.union(more), "links"))
 
     named = known.join(joined.withColumnRenamed("vertex", "digest"), "digest", "left").select(
         "doc_id", "n", F.coalesce("component", "digest").alias("component"))

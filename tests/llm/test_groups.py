@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from tasador.llm import ngram_join
 from tasador.llm.components import connected_components, stars_of
 from tasador.llm.ngram_join import similar_documents
 from tasador.llm.streaming_dedup import find_copies, fingerprints, remember
@@ -65,6 +66,25 @@ def test_similar_documents_equal_all_pairs(spark, partitions):
     assert sorted(map(tuple, similar_documents(docs).collect()), key=str) == linked(rows)
 
 
+def test_similar_documents_equal_all_pairs_over_many_blocks(spark, monkeypatch):
+    """With few neighbours compared at first, more links are left for the comparison of whole
+    components, here dealt to blocks of a few texts."""
+    monkeypatch.setattr(ngram_join, "FIRST_GRAMS", 1)
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 300)
+    asked = []
+    compare = ngram_join._links_between
+
+    def counted(pairs, *others):
+        asked.append(pairs.count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "_links_between", counted)
+    rows = list(enumerate(near_copies()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(docs).collect()), key=str) == linked(rows)
+    assert asked[0] > 0
+
+
 def test_similar_documents_of_odd_rows(odd_docs, no_docs):
     rows = [(r.doc_id, r.text) for r in odd_docs.select("doc_id", "text").collect()]
     got = sorted(map(tuple, similar_documents(odd_docs).collect()), key=str)
