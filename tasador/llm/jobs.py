@@ -29,6 +29,8 @@ from tasador.sources.tables import read_table
 LEAST_QUALITY = -0.25
 # Shares of all tokens that the domains of the label table get in a mixture.
 DOMAIN_TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+# Domains that may get less: a clean corpus is taken whole.
+UNWANTED = ("poor", "toxic")
 SHARDS = 8
 
 
@@ -112,9 +114,9 @@ def labelled_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The rate of each document with which domains reach their target shares."""
+    """The rate of each document with which unwanted domains keep to their shares."""
     return mix_to_targets(read_table(spark, folder, "documents"), labelled_domains(spark, folder),
-                          DOMAIN_TARGETS)
+                          DOMAIN_TARGETS, limited=UNWANTED)
 
 
 def _kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ def keep_one_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out domains that exceed their target shares."""
-    rates = mix_to_targets(docs, labelled_domains(spark, folder), DOMAIN_TARGETS)
+    """Thin out unwanted domains that exceed their shares."""
+    rates = mix_to_targets(docs, labelled_domains(spark, folder), DOMAIN_TARGETS, limited=UNWANTED)
     return _kept(docs, rates.where("copies > 0"))
 
 

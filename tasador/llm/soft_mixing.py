@@ -9,7 +9,7 @@ distributed sum per domain; rates are never collected.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -59,14 +59,34 @@ def _rate(steps: Sequence[np.ndarray], most: float) -> Column:
             F.zip_with(step, "shares", lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y))))
 
 
+def domain_totals(held: np.ndarray, wanted: np.ndarray, limited: np.ndarray) -> np.ndarray:
+    """Tokens that each domain gets of those it has (``held``).
+
+    Domains that are not ``limited`` get their ``wanted`` shares of a budget that is as large
+    as the scarcest of them allows; those without any tokens are left out.  A limited domain
+    gets its share of the total at most, and all it has if that is less.  If only limited
+    domains have tokens, there is nothing to measure the limits by and all are taken.
+    """
+    fixed = (wanted > 0) & (held > 0) & ~limited
+    if not fixed.any():
+        return held
+    totals = np.where(fixed, wanted, 0.0) * (held[fixed] / wanted[fixed]).min()
+    base, short = totals.sum(), np.zeros(len(held), bool)
+    for _ in range(len(held) + 1):  # each pass finds the domains short of a smaller total
+        total = (base + held[short].sum()) / (1 - wanted[limited & ~short].sum())
+        short = limited & (held < wanted * total)
+    return np.where(limited, np.minimum(held, wanted * total), totals)
+
+
 def fit_rates(rows: DataFrame, shares: Sequence[float], most: float = 1.0,
-              steps: int = STEPS) -> list[np.ndarray]:
+              steps: int = STEPS, limited: Sequence[bool] | None = None) -> list[np.ndarray]:
     """Steps whose rates make the expected domain totals match ``shares``.
 
     ``rows`` has ``tokens`` and ``shares``, the document's probability per domain.  The
-    budget is as large as the domain that is scarcest for its share allows at rate
-    ``most``.  Each step divides the gap by the second moments of the probabilities,
-    which makes the gradient's scale the same for all domains.
+    totals are those of ``domain_totals`` at rate ``most``.  If all documents have the same
+    probabilities, no rates change the shares and all documents are taken at rate ``most``.
+    Each step divides the gap by the second moments of the probabilities, which makes the
+    gradient's scale the same for all domains.
     """
     n, wanted = len(shares), np.asarray(shares, float)
     at = [F.col("shares")[i] for i in range(n)]
@@ -75,8 +95,9 @@ def fit_rates(rows: DataFrame, shares: Sequence[float], most: float = 1.0,
     if first[0] is None:
         return []
     held, moments = np.array(first[:n], float), np.array(first[n:], float).reshape(n, n)
-    positive = wanted > 0
-    target = wanted * most * (held[positive] / wanted[positive]).min()
+    target = held * most
+    if np.trace(moments) * held.sum() - held @ held > 1e-9 * held.sum() ** 2:
+        target = domain_totals(target, wanted, np.asarray(limited or [False] * n))
     scale = np.linalg.pinv(moments + np.eye(n) * 1e-9 * max(moments.max(), 1))
     done: list[np.ndarray] = []
     now = held * min(1.0, most)
@@ -91,16 +112,19 @@ def fit_rates(rows: DataFrame, shares: Sequence[float], most: float = 1.0,
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                   most: float = 1.0, seed: int = 0) -> DataFrame:
+                   most: float = 1.0, seed: int = 0, limited: Collection[str] = ()) -> DataFrame:
     """Rates with which documents are taken so that domains get their target shares.
 
-    ``targets`` maps each domain of ``labelled`` to its share of all tokens (words here).
+    ``targets`` maps each domain of ``labelled`` to its share of all tokens (words here).  For
+    the domains in ``limited`` it is an upper limit: few or no documents of them do not make
+    the other domains smaller.
     Returns one row per document: ``doc_id``, ``n_tokens``, ``domains`` (probability by
     domain, in the order of ``targets``), ``rate`` from 0 to ``most``, and ``copies``, the
     rate rounded up or down by a hash of doc_id so that its mean is the rate.  A null or
     empty text has no tokens and keeps the rate that its probabilities give.  Null and
     repeated ids are returned as they are.  An empty table gives an empty result, and
-    without labelled rows every domain is equally probable.  Other columns are ignored.
+    without labelled rows every domain is equally probable and all rates are ``most``.
+    Other columns are ignored.
     """
     domains = list(targets)
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -115,7 +139,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
         scored = scored.select("doc_id", "tokens", F.slice(filled, 1, len(domains)).alias("shares"))
     rows = written(scored, "domains")
     total = sum(targets.values())
-    rate = _rate(fit_rates(rows, [targets[d] / total for d in domains], most), most)
+    rate = _rate(fit_rates(rows, [targets[d] / total for d in domains], most,
+                           limited=[d in limited for d in domains]), most)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
     return rows.withColumn("rate", rate).select(
         "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("shares").alias("domains"),

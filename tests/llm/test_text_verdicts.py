@@ -131,3 +131,19 @@ def test_mixture_reaches_its_targets(spark, sf_mid, odd_docs, no_docs):
     even = mix_to_targets(odd_docs, labels.where("false"), {"good": 1, "poor": 1}).collect()
     assert len(even) == odd_docs.count() and {tuple(r.domains) for r in even} == {(0.5, 0.5)}
     assert mix_to_targets(no_docs, labels, {"good": 1, "poor": 1}).count() == 0
+
+
+@pytest.mark.parametrize("poor, toxic, labels", [(60, 0, "true"), (60, 1, "true"), (3, 1, "true"),
+                                                 (3, 0, "quality = 1"), (60, 9, "false")])
+def test_scarce_unwanted_documents_leave_good_ones_whole(spark, tmp_path, poor, toxic, labels):
+    kinds = ["good"] * 600 + ["poor"] * poor + ["toxic"] * toxic  # made-up texts of own words
+    rows = [(i, " ".join(f"{kind}{(i * 7 + k * k) % 50}" for k in range(40)),
+             int(kind == "good"), int(kind == "toxic")) for i, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    docs.where(labels).drop("text").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = [r.doc_id for r in jobs.mix_domains(spark, docs, str(tmp_path)).collect()]
+    assert sum(i < 600 for i in kept) > 590
+    if labels != "true" or poor == 3:
+        assert len(kept) > len(kinds) - 5
+    else:
+        assert len(kept) < 600 + 30
