@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -71,13 +72,17 @@ class WordEncoder:
         """The ids of each text for itself, in a row, and their numbers.
 
         Texts are joined, each closed by a marked word, because a call costs more than a
-        short word.  If a text has the mark itself, all are encoded one by one.
+        short word.  Only one that starts with a space can follow a mark: the apostrophe of
+        "'tis" would form a piece with it.  So any other starts a new part.  If a text has the
+        mark itself, all are encoded one by one.
         """
         def run(parts):
             return self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
 
         mark = run([" " + MARK])[0].ids
-        parts = ["".join([f"{t} {MARK}" for t in texts[k:k + 50]]) for k in range(0, len(texts), 50)]
+        cuts = sorted({*range(0, len(texts), 50), len(texts),
+                       *[k for k, t in enumerate(texts) if t[0] != " "]})
+        parts = ["".join([f"{t} {MARK}" for t in texts[a:b]]) for a, b in pairwise(cuts)]
         ids = np.array([i for e in run(parts) for i in e.ids], np.uint32)
         ends = np.flatnonzero(ids == mark[-1]) + 1
         if len(ends) != len(texts):

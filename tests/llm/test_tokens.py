@@ -22,7 +22,8 @@ def direct(path: str, texts, end_id: int) -> list:
 def test_word_memory_equals_direct_encoding(tokenizer_dir, odd_texts, name):
     path = f"{tokenizer_dir}/{name}"
     own = WordEncoder(path, memory=50)
-    for texts in (odd_texts, odd_texts[::-1]):
+    short = ["one", "'tis so", "'s 's", "'re", "'ve", "'m", "'lls", "'d 'tis", "!? a"]
+    for texts in (odd_texts, odd_texts[::-1], short):
         ids, lens = own.encode(texts, 7)
         want = direct(path, texts, 7)
         assert lens.tolist() == [len(w) for w in want]
