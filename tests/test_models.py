@@ -134,3 +134,19 @@ def test_compared_models_have_finite_errors(spark, sf_mid):
                          "lasso", "linear_regression"}
     assert all(math.isfinite(r.rmsle) and math.isfinite(r.train_rmsle) for r in rows.values())
     assert rows["random_forest"].n_invalid == 0
+
+
+@pytest.mark.parametrize("job, options, trees", [
+    ("text_model_validation", {}, 1000),
+    ("vocabulary_sweep", {"thresholds": (200,)}, 200),
+])
+def test_title_models_ask_for_all_their_trees(spark, sf_small, monkeypatch, job, options, trees):
+    boosting, asked = TR.boosting, []
+
+    def one_tree(label, n_trees, *others):
+        asked.append(n_trees)
+        return boosting(label, 1, *others)
+
+    monkeypatch.setattr(TR, "boosting", one_tree)
+    getattr(selection_jobs, job)(spark, sf_small, **options).collect()
+    assert set(asked) == {trees}
