@@ -139,6 +139,7 @@ def test_compared_models_have_finite_errors(spark, sf_mid):
 @pytest.mark.parametrize("job, options, trees", [
     ("text_model_validation", {}, 1000),
     ("vocabulary_sweep", {"thresholds": (200,)}, 200),
+    ("select_keywords", {}, 700),
 ])
 def test_title_models_ask_for_all_their_trees(spark, sf_small, monkeypatch, job, options, trees):
     boosting, asked = TR.boosting, []
