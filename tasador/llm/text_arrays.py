@@ -8,6 +8,7 @@ a slice at once, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,15 @@ SLICE_BYTES = 1 << 20
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[32, *range(9, 14)]] = True
 
+# ASCII characters that a tokenizer may join to a space after them.
+_BEFORE_NO_WORD = np.zeros(256, bool)
+_BEFORE_NO_WORD[[32, *range(9, 14), *range(28, 32)]] = True
+LONG_WORD = 128
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARKS = np.zeros(256, bool)
+_MARKS[[ord(c) for c in ",.;:!?"]] = True
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -104,6 +114,49 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def spaced_words(data: np.ndarray, offsets: np.ndarray,
+                 letter_runs: bool = False) -> tuple[np.ndarray, ...]:
+    """Starts and ends of words that begin with the space before them, and the index of each
+    text's first word (n + 1 values).
+
+    A word ends before a space that follows a character other than white space (of any kind
+    that Unicode knows) and at the end of its text, so together the words are the texts.
+    With ``letter_runs`` words also end between an ASCII letter and one of ``,.;:!?``, and
+    between a single line break and a letter.
+    """
+    at = np.flatnonzero(data == 32)
+    at = at[at > 0]
+    before = data[at - 1]
+    cut = ~_BEFORE_NO_WORD[before]
+    wide = np.flatnonzero(before >= 128)
+    two, three = data[at[wide] - 2], data[at[wide] - 3]
+    cut[wide] = ~((two == 0xC2) & ((before[wide] == 0x85) | (before[wide] == 0xA0))
+                  | (three >= 0xE1) & (three <= 0xE3)
+                  & ((two == 0x80) | (two == 0x81) | (two == 0x9A)))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[at[cut]] = True
+    begins[offsets] = True
+    if letter_runs and len(data) > 2:
+        letter = _LETTER[data]
+        begins[1:-1] |= letter[:-1] & _MARKS[data[1:]]
+        lines = letter[2:] & (data[1:-1] == 10)
+        lines &= ~_BEFORE_NO_WORD[data[:-2]] & (data[:-2] < 128)
+        begins[2:-1] |= lines
+    starts = np.flatnonzero(begins[:-1])
+    return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
+
+
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A key of each word's bytes that is never 0.  Long words, in which a text could be built
+    to collide, are hashed by BLAKE2."""
+    keys = word_hashes(data, starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        own = blake2b(data[starts[k]:ends[k]].tobytes(), digest_size=8).digest()
+        keys[k] = int.from_bytes(own, "little")
+    keys[keys == 0] = 1
+    return keys
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words; ``len(words) - size + 1`` values."""
     n = len(words) - size + 1

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tasador.llm.cost_packing import assign, pack_by_cost
+from tasador.llm.text_arrays import text_slices
 from tasador.llm.token_planes import join_planes, read_token_planes, split_planes, write_token_planes
 from tasador.llm.word_encoder import WordEncoder
 
@@ -14,17 +16,25 @@ def direct(path: str, texts, end_id: int) -> list:
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     return [own.encode(t or "", add_special_tokens=False).ids + [end_id] for t in texts]
 
 
+def joined(texts) -> tuple:
+    """The texts as one slice of a text column."""
+    part, = text_slices(pa.array(texts, pa.string()), 1 << 30)
+    return part.data, part.offsets
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_memory_equals_direct_encoding(tokenizer_dir, odd_texts, name):
     path = f"{tokenizer_dir}/{name}"
     own = WordEncoder(path, memory=50)
     short = ["one", "'tis so", "'s 's", "'re", "'ve", "'m", "'lls", "'d 'tis", "!? a"]
-    for texts in (odd_texts, odd_texts[::-1], short):
-        ids, lens = own.encode(texts, 7)
+    spaces = [" \u00a0 \u00a0 x", "a \u00a0 \u00a0", "x\n  y", "x\n\nY", "x.\nY", "à \u3000 b", "\x1c a\x1f b",
+              "a.b,c 'x's d's", "<|endoftext|>", "a  <|endoftext|> b<|endoftext|>.", "\x01 a \x01",
+              "ÀÉ ĮSTANBUL İstanbul ǅ ª º µ", "e\u0301 \u0301x", "x" * 200 + " " + "x" * 200, "I'Ll a'b"]
+    for texts in (odd_texts, odd_texts[::-1], short, spaces):
+        ids, lens = own.encode(*joined(texts), 7)
         want = direct(path, texts, 7)
         assert lens.tolist() == [len(w) for w in want]
         assert ids.tolist() == [i for w in want for i in w]
