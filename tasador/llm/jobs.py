@@ -21,6 +21,7 @@ from tasador.llm.soft_mixing import mix_to_targets
 from tasador.llm.storage import new_folder
 from tasador.llm.streaming_dedup import find_copies
 from tasador.llm.target_quality import fit_ratios, judge_quality
+from tasador.llm.token_alignment import align_tokens
 from tasador.llm.token_planes import read_token_planes, write_token_planes
 from tasador.llm.url_classifier import fit_url_classifier, judge_urls, labelled_urls
 from tasador.sources.tables import read_table
@@ -119,6 +120,12 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
                           DOMAIN_TARGETS, limited=UNWANTED)
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece vocabulary match in each document."""
+    return align_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                        tokenizer_file("piece_bpe_32k.model"))
+
+
 def _kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Documents whose doc_id is among ``keys``."""
     keys = keys.select(F.col("doc_id").alias("kept_id")).distinct()
