@@ -1,6 +1,6 @@
 """Looking up corpus-wide values for the keys of many texts at once.
 
-Texts are handled in slices of a few megabytes.  A slice lists each of its keys (words, pairs
+Texts are handled in slices of about two megabytes.  A slice lists each of its keys (words, pairs
 of ids) once, however often they occur, so a key that is in every text costs one row a
 slice.  The values come back to the slice, which is never larger than its texts.
 """
@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 
 def slice_numbers():

@@ -24,8 +24,9 @@ from tasador.llm.storage import written
 from tasador.llm.text_arrays import spaced_words, text_slices, word_keys
 from tasador.llm.word_encoder import KeyTable, Lists, WordEncoder, byte_characters, new_words, word_texts
 
-# Words remembered before all are forgotten (about 250 bytes each).
-MEMORY = 400_000
+# Words remembered before all are forgotten (about 200 bytes each), and aligned at a time.
+MEMORY = 300_000
+NEW_WORDS = 10_000
 
 
 def group_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +95,7 @@ class Aligner:
 
     def forget(self) -> None:
         self.table, self.links = KeyTable(), Lists(np.int64)
-        self.counts, self.groups = np.zeros((0, 5), np.int64), []
+        self.counts, self.groups = Lists(np.int32), []
 
     def align(self, words: list[str]) -> Words:
         """Align words that begin with a space."""
@@ -148,11 +149,13 @@ class Aligner:
             self.forget()
         numbers = self.table.find(keys)
         own, at = new_words(keys, numbers)
-        if len(own):
-            found = self.align(word_texts(data, starts[at], ends[at]))
+        for k in range(0, len(own), NEW_WORDS):
+            some = at[k:k + NEW_WORDS]
+            found = self.align(word_texts(data, starts[some], ends[some]))
             self.links.extend(found.links, found.n_links)
-            self.counts = np.concatenate([self.counts, found.counts])
+            self.counts.extend(found.counts.ravel(), np.full(len(some), 5))
             self.groups += found.groups
+        if len(own):
             self.table.add(own)
             left = numbers < 0
             numbers[left] = self.table.find(keys[left])
@@ -177,7 +180,8 @@ def aligned_slices(batches, byte_file: str, piece_file: str, slice_bytes: int =
         for part in text_slices(batch.column(1), slice_bytes):
             starts, ends, first = spaced_words(part.data, part.offsets)
             numbers = own.numbers(part.data, starts, ends)
-            total = np.vstack([np.zeros((1, 5), np.int64), np.cumsum(own.counts[numbers], axis=0)])
+            total = np.vstack([np.zeros((1, 5), np.int64), np.cumsum(
+                own.counts.take(numbers)[0].reshape(-1, 5), axis=0, dtype=np.int64)])
             n_a, n_b, n_groups, n_links, bad = np.diff(total[first], axis=0).T
             good, n_words = bad == 0, np.diff(first)
             order, groups = numbers.tolist(), own.groups
