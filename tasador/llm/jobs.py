@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasador.llm.class_model import score_texts
 from tasador.llm.cost_packing import pack_by_cost
 from tasador.llm.language_spans import UNKNOWN, fit_languages, label_languages
 from tasador.llm.license_scan import scan_licenses
@@ -126,6 +127,15 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
                         tokenizer_file("piece_bpe_32k.model"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document, learned from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0,
+                          F.lit(False))
+    scores = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def _kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Documents whose doc_id is among ``keys``."""
     keys = keys.select(F.col("doc_id").alias("kept_id")).distinct()
