@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.slice_lookup import SLICE_BYTES, look_up, one_row, slice_numbers
+from tasador.llm.slice_lookup import (SLICE_BYTES, look_up, one_row, packed,
+                                      slice_numbers, unpacked)
 from tasador.llm.storage import written
 from tasador.llm.text_arrays import LOWER, text_slices, word_hashes, word_keys, word_spans
 
@@ -62,17 +63,17 @@ def token_slices(batches, slice_bytes: int = SLICE_BYTES):
             n_tokens = np.diff(first) + 1
             training = batch.column(2).slice(part.first, part.last - part.first)
             weight = np.repeat(training.to_numpy(zero_copy_only=False).astype(np.int64), n_tokens)
-            own, at, tokens = np.unique(keys, return_index=True, return_inverse=True)
+            own, at, tokens, times = np.unique(
+                keys, return_index=True, return_inverse=True, return_counts=True)
+            common = np.argsort(-times, kind="stable")  # frequent tokens get small numbers
+            place = np.empty(len(own), np.int64)
+            place[common] = np.arange(len(own))
+            own, at, tokens = own[common], at[common], place[tokens]
             yield one_row(
                 slice=next(number), keys=own.view(np.int64), groups=groups[at].astype(np.int32),
                 trained=np.bincount(tokens, weight, len(own)).astype(np.int64),
                 doc_ids=batch.column(0).slice(part.first, part.last - part.first),
-                training=training, n_tokens=n_tokens, tokens=tokens.astype(np.int32))
-
-
-def lists_of(batch: pa.RecordBatch, row: int, *names: str) -> list[np.ndarray]:
-    """The lists in a row of a batch as arrays."""
-    return [batch.column(n)[row].values.to_numpy(zero_copy_only=False) for n in names]
+                training=training, n_tokens=packed(n_tokens), tokens=packed(tokens))
 
 
 def neighbour_counts(slices: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -84,8 +85,10 @@ def neighbour_counts(slices: DataFrame, classes: np.ndarray) -> np.ndarray:
         total = np.zeros(2 * size * CLASSES, np.int64)
         for batch in batches:
             for row in range(batch.num_rows):
-                groups, training, n_tokens, tokens = lists_of(
-                    batch, row, "groups", "training", "n_tokens", "tokens")
+                groups, training = (
+                    batch.column(n)[row].values.to_numpy(zero_copy_only=False)
+                    for n in ("groups", "training"))
+                n_tokens, tokens = (unpacked(batch.column(n)[row]) for n in ("n_tokens", "tokens"))
                 own = groups[tokens[np.repeat(training, n_tokens)]].astype(np.int64)
                 kind = classes[own]
                 # The end of a text also stands before the first word of the next.
@@ -177,7 +180,7 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
         docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
         .mapInArrow(token_slices, "slice long, keys array<long>, groups array<int>, "
                     f"trained array<long>, doc_ids array<{kind}>, training array<boolean>, "
-                    "n_tokens array<long>, tokens array<int>"), "tokens")
+                    "n_tokens binary, tokens binary"), "tokens")
     vocabulary = written(
         slices.select(F.explode(F.arrays_zip("keys", "groups", "trained")).alias("word"))
         .where("word.trained > 0").groupBy(F.col("word.keys").alias("key"))
@@ -185,12 +188,12 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
     model = fit_classes(slices, vocabulary, rounds)
 
     def finish(own: pa.Table, found: pa.Table) -> pa.Table:
-        part = {n: own.column(n).combine_chunks().values for n in own.column_names if n != "slice"}
-        keys, groups, n_tokens, tokens = (
-            part[n].to_numpy() for n in ("keys", "groups", "n_tokens", "tokens"))
+        keys, groups = (own.column(n)[0].values.to_numpy() for n in ("keys", "groups"))
+        n_tokens, tokens = (unpacked(own.column(n)[0]) for n in ("n_tokens", "tokens"))
         held = np.zeros(len(keys), np.int64)
-        order = found.column("key").to_numpy().view(np.uint64)
-        held[np.searchsorted(keys.view(np.uint64), order)] = found.column("held").to_numpy()
+        order = np.argsort(keys)
+        at = np.searchsorted(keys, found.column("key").to_numpy(), sorter=order)
+        held[order[at]] = found.column("held").to_numpy()
         kind_of = model.classes[groups]
         plain = np.log10((held + EXTRA) / (model.tokens + EXTRA * (model.words + 1)))
         within = np.full(len(keys), np.log10(model.unknown))
@@ -202,7 +205,8 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
         scores = np.where(known[tokens], step, 0) + within[tokens]
         first = np.cumsum(n_tokens) - n_tokens
         return pa.table({
-            "doc_id": part["doc_ids"], "training": part["training"], "n_tokens": part["n_tokens"],
+            "doc_id": own.column("doc_ids")[0].values,
+            "training": own.column("training")[0].values, "n_tokens": n_tokens,
             "n_known": np.add.reduceat(known[tokens].astype(np.int64), first),
             "train_tokens": np.full(len(first), model.tokens),
             "base_score": np.add.reduceat(plain[tokens], first),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,12 +26,30 @@ def slice_numbers():
         number += 1
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 to 2**32 - 1, compressed; small ones take about a byte each."""
+    import zstandard
+
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    """The numbers that ``packed`` has compressed."""
+    import zstandard
+
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_buffer()), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
+
+
 def one_row(**columns) -> pa.RecordBatch:
-    """A batch of one row; NumPy and Arrow arrays become lists."""
+    """A batch of one row; NumPy and Arrow arrays become lists, bytes stay as they are."""
     values = []
     for value in columns.values():
         if isinstance(value, int):
             values.append(pa.array([value], pa.int64()))
+        elif isinstance(value, bytes):
+            values.append(pa.array([value], pa.binary()))
         else:
             value = value if isinstance(value, pa.Array) else pa.array(value)
             values.append(pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), value))

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasador.llm.slice_lookup import SLICE_BYTES, look_up, one_row, slice_numbers
+from tasador.llm.slice_lookup import (SLICE_BYTES, look_up, one_row, packed,
+                                      slice_numbers, unpacked)
 from tasador.llm.storage import written
 from tasador.llm.text_arrays import spaced_words, text_slices, word_keys
 from tasador.llm.word_encoder import KeyTable, Lists, WordEncoder, byte_characters, new_words, word_texts
@@ -196,9 +197,8 @@ def aligned_slices(batches, byte_file: str, piece_file: str, slice_bytes: int =
             yield one_row(
                 slice=next(number), doc_ids=batch.column(0).slice(part.first, part.last - part.first),
                 n_a=n_a * good, n_b=n_b * good, n_groups=n_groups * good, all_links=n_links * good,
-                digests=pa.array(digests, pa.string()), words=words.astype(np.int32),
-                n_words=n_words, links=places.astype(np.int32), n_links=own_links, keys=keys,
-                held=held)
+                digests=pa.array(digests, pa.string()), words=packed(words), n_words=packed(n_words),
+                links=packed(places), n_links=packed(own_links), keys=keys, held=held)
 
 
 def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -208,11 +208,11 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def finish_slice(own: pa.Table, found: pa.Table) -> pa.Table:
     """The documents of a slice, given the ``total`` and ``best`` of its pairs."""
-    part = {name: own.column(name).combine_chunks().values for name in own.column_names
-            if name != "slice"}
-    value = {name: part[name].to_numpy() for name in ("words", "n_words", "links", "n_links", "keys")}
-    at = np.searchsorted(value["keys"], found.column("key").to_numpy())
-    graded = np.zeros((2, len(value["keys"])), np.int64)
+    part = {name: own.column(name)[0].values for name in (
+        "doc_ids", "n_a", "n_b", "n_groups", "all_links", "digests", "keys")}
+    value = {name: unpacked(own.column(name)[0]) for name in ("words", "n_words", "links", "n_links")}
+    at = np.searchsorted(part["keys"].to_numpy(), found.column("key").to_numpy())
+    graded = np.zeros((2, len(part["keys"])), np.int64)
     graded[0, at] = found.column("best").to_numpy()
     graded[1, at] = found.column("total").to_numpy()
     best, total = (sums(sums(g[value["links"]], value["n_links"])[value["words"]], value["n_words"])
@@ -240,9 +240,8 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     slices = written(docs.select("doc_id", text.alias("text")).mapInArrow(
         lambda batches: aligned_slices(batches, byte_file, piece_file),
         f"slice long, doc_ids array<{kind}>, n_a array<long>, n_b array<long>, "
-        "n_groups array<long>, all_links array<long>, digests array<string>, words array<int>, "
-        "n_words array<long>, links array<int>, n_links array<long>, keys array<long>, "
-        "held array<long>"), "aligned")
+        "n_groups array<long>, all_links array<long>, digests array<string>, words binary, "
+        "n_words binary, links binary, n_links binary, keys array<long>, held array<long>"), "aligned")
     pairs = (slices.select(F.explode(F.arrays_zip("keys", "held")).alias("pair"))
              .groupBy(F.col("pair.keys").alias("key")).agg(F.sum("pair.held").alias("total"))
              .withColumn("b", F.col("key").bitwiseAND(0xFFFFFFFF)))
