@@ -31,8 +31,9 @@ ROUNDS = 5
 EXTRA = 0.1
 # Weight of a class's overall frequency against those after the class before.
 PRIOR = 32.0
-# The key and the group of the token that ends each text.
+# The group and the key of the token that ends each text.
 END = 2
+END_KEY = np.uint64(END << 64 - GROUP_BITS)
 
 
 class ClassModel(NamedTuple):
@@ -51,26 +52,27 @@ class ClassModel(NamedTuple):
 def token_slices(batches, slice_bytes: int = SLICE_BYTES):
     """One row per slice of ``(doc_id, text, training)`` batches: ``keys`` of its distinct
     tokens, their ``groups`` and counts in ``trained`` texts, and the place among them of each
-    token of each document (``n_tokens``, with its end)."""
+    token of each document (``n_tokens``, with its end).  A key begins with the bits of its
+    group."""
     number = slice_numbers()
     for batch in batches:
         for part in text_slices(batch.column(1), slice_bytes):
             data = LOWER[part.data]
             starts, ends, first = word_spans(data, part.offsets)
-            keys = np.insert(word_keys(data, starts, ends), first[1:], np.uint64(END))
             endings = word_hashes(data, np.maximum(starts, ends - ENDING_BYTES), ends)
-            groups = np.insert(endings >> np.uint64(64 - GROUP_BITS), first[1:], np.uint64(END))
+            keys = word_keys(data, starts, ends) >> np.uint64(GROUP_BITS)
+            keys |= endings & ~np.uint64((1 << 64 - GROUP_BITS) - 1)
+            keys = np.insert(keys, first[1:], END_KEY)
             n_tokens = np.diff(first) + 1
             training = batch.column(2).slice(part.first, part.last - part.first)
             weight = np.repeat(training.to_numpy(zero_copy_only=False).astype(np.int64), n_tokens)
-            own, at, tokens, times = np.unique(
-                keys, return_index=True, return_inverse=True, return_counts=True)
+            own, tokens, times = np.unique(keys, return_inverse=True, return_counts=True)
             common = np.argsort(-times, kind="stable")  # frequent tokens get small numbers
             place = np.empty(len(own), np.int64)
             place[common] = np.arange(len(own))
-            own, at, tokens = own[common], at[common], place[tokens]
+            own, tokens = own[common], place[tokens]
             yield one_row(
-                slice=next(number), keys=own.view(np.int64), groups=groups[at].astype(np.int32),
+                slice=next(number), keys=own.view(np.int64), groups=packed(own >> np.uint64(64 - GROUP_BITS)),
                 trained=np.bincount(tokens, weight, len(own)).astype(np.int64),
                 doc_ids=batch.column(0).slice(part.first, part.last - part.first),
                 training=training, n_tokens=packed(n_tokens), tokens=packed(tokens))
@@ -85,11 +87,10 @@ def neighbour_counts(slices: DataFrame, classes: np.ndarray) -> np.ndarray:
         total = np.zeros(2 * size * CLASSES, np.int64)
         for batch in batches:
             for row in range(batch.num_rows):
-                groups, training = (
-                    batch.column(n)[row].values.to_numpy(zero_copy_only=False)
-                    for n in ("groups", "training"))
-                n_tokens, tokens = (unpacked(batch.column(n)[row]) for n in ("n_tokens", "tokens"))
-                own = groups[tokens[np.repeat(training, n_tokens)]].astype(np.int64)
+                training = batch.column("training")[row].values.to_numpy(zero_copy_only=False)
+                groups, n_tokens, tokens = (
+                    unpacked(batch.column(n)[row]) for n in ("groups", "n_tokens", "tokens"))
+                own = groups[tokens[np.repeat(training, n_tokens)]]
                 kind = classes[own]
                 # The end of a text also stands before the first word of the next.
                 np.add.at(total, own * CLASSES + np.append(kind[-1:], kind[:-1]), 1)
@@ -141,7 +142,8 @@ def first_classes(held: np.ndarray) -> np.ndarray:
 
 def fit_classes(slices: DataFrame, vocabulary: DataFrame, rounds: int = ROUNDS) -> ClassModel:
     """Fit the model on the training texts of ``slices``; ``vocabulary`` has their words."""
-    groups = vocabulary.groupBy("group").agg(
+    group = F.shiftrightunsigned("key", 64 - GROUP_BITS).alias("group")
+    groups = vocabulary.groupBy(group).agg(
         F.sum("held").alias("held"), F.count(F.lit(1)).alias("words"),
         F.count_if(F.col("held") == 1).alias("once")).toArrow().to_pydict()
     tokens, words, once = (int(sum(groups[name])) for name in ("held", "words", "once"))
@@ -178,25 +180,23 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
     kind = docs.schema["doc_id"].dataType.simpleString()
     slices = written(
         docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-        .mapInArrow(token_slices, "slice long, keys array<long>, groups array<int>, "
+        .mapInArrow(token_slices, "slice long, keys array<long>, groups binary, "
                     f"trained array<long>, doc_ids array<{kind}>, training array<boolean>, "
                     "n_tokens binary, tokens binary"), "tokens")
     vocabulary = written(
-        slices.select(F.explode(F.arrays_zip("keys", "groups", "trained")).alias("word"))
+        slices.select(F.explode(F.arrays_zip("keys", "trained")).alias("word"))
         .where("word.trained > 0").groupBy(F.col("word.keys").alias("key"))
-        .agg(F.sum("word.trained").alias("held"), F.max("word.groups").alias("group")), "words")
+        .agg(F.sum("word.trained").alias("held")), "words")
     model = fit_classes(slices, vocabulary, rounds)
 
     def finish(own: pa.Table, found: pa.Table) -> pa.Table:
-        keys, groups = (own.column(n)[0].values.to_numpy() for n in ("keys", "groups"))
-        n_tokens, tokens = (unpacked(own.column(n)[0]) for n in ("n_tokens", "tokens"))
-        held = np.zeros(len(keys), np.int64)
-        order = np.argsort(keys)
-        at = np.searchsorted(keys, found.column("key").to_numpy(), sorter=order)
-        held[order[at]] = found.column("held").to_numpy()
+        groups, n_tokens, tokens = (
+            unpacked(own.column(n)[0]) for n in ("groups", "n_tokens", "tokens"))
+        held = np.zeros(len(groups), np.int64)
+        held[found.column("place").to_numpy()] = found.column("held").to_numpy()
         kind_of = model.classes[groups]
         plain = np.log10((held + EXTRA) / (model.tokens + EXTRA * (model.words + 1)))
-        within = np.full(len(keys), np.log10(model.unknown))
+        within = np.full(len(groups), np.log10(model.unknown))
         known = held > 0
         within[known] = np.log10((1 - model.unknown) * held[known] / model.held[kind_of[known]])
         kinds = kind_of[tokens]
@@ -212,6 +212,6 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
             "base_score": np.add.reduceat(plain[tokens], first),
             "score": np.add.reduceat(scores, first)})
 
-    return look_up(slices.drop("trained"), vocabulary.select("key", "held"), finish,
+    return look_up(slices.drop("trained"), vocabulary, finish,
                    f"doc_id {kind}, training boolean, n_tokens long, n_known long, "
                    "train_tokens long, base_score double, score double")

@@ -60,8 +60,10 @@ def look_up(slices: DataFrame, values: DataFrame,
             finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Join ``slices`` (``slice``, ``keys`` and other lists) with ``values`` by ``key``.
 
-    ``finish`` gets one slice and the values of its keys, in no order, and returns its rows.
+    ``finish`` gets one slice without its keys and the values found for them, in no order, each
+    with the ``place`` of its key in the list.  It returns the rows of the slice.
     """
-    asked = slices.select(F.col("slice").alias("asking"), F.explode("keys").alias("key"))
-    return (slices.groupBy("slice").cogroup(asked.join(values, "key").groupBy("asking"))
+    asked = slices.select(F.col("slice").alias("asking"), F.posexplode("keys").alias("place", "key"))
+    found = asked.join(values, "key").drop("key")
+    return (slices.drop("keys").groupBy("slice").cogroup(found.groupBy("asking"))
             .applyInArrow(finish, schema))

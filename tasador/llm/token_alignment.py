@@ -209,10 +209,10 @@ def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def finish_slice(own: pa.Table, found: pa.Table) -> pa.Table:
     """The documents of a slice, given the ``total`` and ``best`` of its pairs."""
     part = {name: own.column(name)[0].values for name in (
-        "doc_ids", "n_a", "n_b", "n_groups", "all_links", "digests", "keys")}
+        "doc_ids", "n_a", "n_b", "n_groups", "all_links", "digests")}
     value = {name: unpacked(own.column(name)[0]) for name in ("words", "n_words", "links", "n_links")}
-    at = np.searchsorted(part["keys"].to_numpy(), found.column("key").to_numpy())
-    graded = np.zeros((2, len(part["keys"])), np.int64)
+    at = found.column("place").to_numpy()  # every pair has a total
+    graded = np.zeros((2, len(at)), np.int64)
     graded[0, at] = found.column("best").to_numpy()
     graded[1, at] = found.column("total").to_numpy()
     best, total = (sums(sums(g[value["links"]], value["n_links"])[value["words"]], value["n_words"])
