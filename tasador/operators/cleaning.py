@@ -193,17 +193,17 @@ def fill_by_null_share(df: DataFrame, group: str = "tipodepropiedad",
 
 def habitable_by_group(df: DataFrame, group: str = "tipodepropiedad",
                        columns: Sequence[str] = ("banos", "habitaciones"),
-                       name: str = "habitable") -> DataFrame:
+                       name: str = "habitable", weight: Column | None = None) -> DataFrame:
     """Per group: false when null is the most frequent value of every column in
     ``columns`` (a tie favours the value), else true.
 
     Counts per (group, value) including null, then compares the null count with the
-    largest non-null count.
+    largest non-null count.  With ``weight`` a row stands for so many rows.
     """
+    number = F.count(F.lit(1)) if weight is None else F.sum(weight)
     result = None
     for c in columns:
-        counts = df.where(F.col(group).isNotNull()).groupBy(group, c).agg(
-            F.count(F.lit(1)).alias("_cnt"))
+        counts = df.where(F.col(group).isNotNull()).groupBy(group, c).agg(number.alias("_cnt"))
         per = counts.groupBy(group).agg(
             F.coalesce(F.max(F.when(F.col(c).isNull(), F.col("_cnt"))), F.lit(0)).alias("_nulls"),
             F.coalesce(F.max(F.when(F.col(c).isNotNull(), F.col("_cnt"))), F.lit(0)).alias("_top"))

@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tasador.session import checkpointed
+
 
 def _join_code(df: DataFrame, column: str, lookup: DataFrame, code: str,
                default=None, null_code=None) -> DataFrame:
@@ -51,9 +53,9 @@ class EncoderModel:
 
     def save(self, path: str) -> None:
         for c, lk in self.lookups.items():
-            lk.write.mode("overwrite").parquet(f"{path}/{c}")
+            lk.write.parquet(f"{path}/{c}")
         if self.stats is not None:
-            self.stats.write.mode("overwrite").parquet(f"{path}/_stats")
+            self.stats.write.parquet(f"{path}/_stats")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kind: str, columns: Sequence[str],
@@ -193,11 +195,15 @@ def fit_binary_encoder(df: DataFrame, columns: Sequence[str], id_col: str = "id"
                        suffix: str = "_bits") -> EncoderModel:
     """Ordinal codes from 1 by each value's smallest id, written as bits, high bit
     first, padded to the bit length of the largest code; null/unseen -> zeros."""
+    # One pass finds the first id of every value of every column.
+    firsts = checkpointed(df.groupingSets([[c] for c in columns], *columns).agg(
+        F.min(id_col).alias("_first"), F.grouping_id().alias("_set")))
     lookups, stats = {}, None
-    for c in columns:
-        firsts = (df.where(F.col(c).isNotNull()).groupBy(c)
-                  .agg(F.min(id_col).alias("_first")).withColumnRenamed(c, "value"))
-        lookups[c] = _ordered_codes(firsts, c, [F.col("_first"), F.col("value")], 1)
+    for k, c in enumerate(columns):
+        own = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - k))
+        values = firsts.where((F.col("_set") == own) & F.col(c).isNotNull()).select(
+            F.col(c).alias("value"), "_first")
+        lookups[c] = _ordered_codes(values, c, [F.col("_first"), F.col("value")], 1)
         s = lookups[c].agg(F.coalesce(F.length(F.bin(F.max("code"))), F.lit(0))
                            .alias(f"_bits_{c}"))
         stats = s if stats is None else stats.crossJoin(s)

@@ -18,6 +18,7 @@ from tasador.operators import evaluation as Ev
 from tasador.operators import linear as L
 from tasador.operators import trees as TR
 from tasador.plans import recipes as R
+from tasador.session import checkpointed
 from tasador.sources import tables as T
 from tasador.sources.sinks import write_submission
 
@@ -78,8 +79,8 @@ def cleaned(spark: SparkSession, folder: str, recipe: str) -> DataFrame:
     checkpoint folder) computes the recipe once and cuts its lineage, so each fit's
     jobs plan over a small leaf instead of the whole recipe."""
     both = R.listing_frame(spark, folder)
-    return {"rebased": R.clean_rebased_frame, "standard": R.clean_standard_frame,
-            "compact": R.clean_compact_frame}[recipe](both).checkpoint()
+    return checkpointed({"rebased": R.clean_rebased_frame, "standard": R.clean_standard_frame,
+                         "compact": R.clean_compact_frame}[recipe](both))
 
 
 def _estimator(kind: str, params: dict):

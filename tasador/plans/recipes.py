@@ -26,6 +26,7 @@ from tasador.functions.dates import age_band, epoch_nanos, rebase_age
 from tasador.functions.quantiles import iqr_fences
 from tasador.operators import cleaning as C
 from tasador.operators.encoders import EncoderModel, fit_binary_encoder
+from tasador.session import checkpointed
 from tasador.sources import tables as T
 
 CATS = T.CATEGORY_COLUMNS
@@ -93,11 +94,29 @@ class StandardCleanerModel:
                         "metroscubiertos", "metrostotales", *FLAGS, "precio", "extras",
                         "dia", "mes", "anio", "is_train")
 
+    def compact(self, df: DataFrame) -> DataFrame:
+        """As ``transform``, with the amenity parts folded into ``extras``, the age in bands and
+        only the year of the date."""
+        tr = F.col("is_train")
+        x = self.fill(C.drop_null_rows(df, CATS, only=tr))
+        x = C.group_iqr_filter(x, "tipodepropiedad", C.unit_ratio("precio", "metrostotales"),
+                               only=tr, fences=self.fences, value_name="_ratio").drop("_ratio")
+        x = C.repair_total_area(x)
+        x = x.withColumn("extras", (F.col("garages") + F.col("piscina") + F.col("usosmultiples")
+                                    + F.col("gimnasio")).cast("int"))
+        x = x.withColumn("antiguedad", age_band(F.col("antiguedad")))
+        x = x.withColumns({c: F.col(c).cast("int") for c in
+                           ["habitaciones", "banos", "metroscubiertos", "metrostotales",
+                            "escuelascercanas", "centroscomercialescercanos"]})
+        return x.select("id", *CATS, "antiguedad", "habitaciones", "banos", "metroscubiertos",
+                        "metrostotales", "escuelascercanas", "centroscomercialescercanos",
+                        "precio", "extras", F.year("fecha").alias("anio"), "is_train")
+
     def save(self, path: str) -> None:
-        self.category_modes.write.mode("overwrite").parquet(f"{path}/category_modes")
+        self.category_modes.write.parquet(f"{path}/category_modes")
         for (c, lvl), t in self.level_modes.items():
-            t.write.mode("overwrite").parquet(f"{path}/modes_{c}_{lvl}")
-        self.fences.write.mode("overwrite").parquet(f"{path}/fences")
+            t.write.parquet(f"{path}/modes_{c}_{lvl}")
+        self.fences.write.parquet(f"{path}/fences")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StandardCleanerModel":
@@ -108,25 +127,51 @@ class StandardCleanerModel:
                    spark.read.parquet(f"{path}/fences"))
 
 
+COUNTED = ["tipodepropiedad", "ciudad", "provincia", "banos", "habitaciones", "garages"]
+
+
+def _value_counts(rows: DataFrame) -> dict[str, DataFrame]:
+    """Rows per value of each category, and per type, city and value of each count column, all
+    from one pass over ``rows``."""
+    sets = {c: [c] for c in CATS} | {c: [*TWO_LEVEL, c] for c in COUNTED if c not in CATS}
+    counts = checkpointed(rows.groupingSets(list(sets.values()), *COUNTED).agg(
+        F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")))
+    return {name: counts.where(F.col("_set") == sum(
+        1 << (len(COUNTED) - 1 - k) for k, c in enumerate(COUNTED) if c not in keys)
+    ).select(*keys, "_n") for name, keys in sets.items()}
+
+
+def _most_frequent(counts: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """The most frequent non-null value by ``keys``, ties to the smallest."""
+    sums = counts.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum("_n").alias("_n"))
+    return sums.groupBy(*keys).agg(
+        F.min_by(value, F.struct(-F.col("_n"), F.col(value))).alias(name))
+
+
+def _fences(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Fences of ``value`` by ``keys``.  Finding quantiles reads its input several times, so the
+    two columns are written first."""
+    return iqr_fences(checkpointed(rows.select(*keys, value)), keys, value)
+
+
 def fit_standard(train: DataFrame) -> StandardCleanerModel:
-    """Learn the standard recipe's modes and fences from training rows."""
+    """Learn the standard recipe's modes and fences from training rows, read twice."""
     x = C.drop_null_rows(train, CATS)
     x = _stage_areas_and_age(x)
+    counts = _value_counts(x)
     gm = None
     for c in CATS:
-        m = C.group_mode(x, [], c, f"_gm_{c}")
+        m = _most_frequent(counts[c], [], c, f"_gm_{c}")
         gm = m if gm is None else gm.crossJoin(m)
-    level = {}
+    level = {(c, 0): _most_frequent(counts[c], TWO_LEVEL, c, f"{c}_mode")
+             for c in ("banos", "habitaciones", "garages")}
     for c in ("banos", "habitaciones"):
-        level[(c, 0)] = C.group_mode(x, TWO_LEVEL, c)
-        filled = _apply_modes(x, c, TWO_LEVEL, level[(c, 0)])
-        level[(c, 1)] = C.group_mode(filled, ["tipodepropiedad"], c)
-    level[("garages", 0)] = C.group_mode(x, TWO_LEVEL, "garages")
+        filled = _apply_modes(counts[c], c, TWO_LEVEL, level[(c, 0)])
+        level[(c, 1)] = _most_frequent(filled, ["tipodepropiedad"], c, f"{c}_mode")
     model = StandardCleanerModel(gm, level, None)
-    filled = model.fill(x)
-    ratio = filled.withColumn("_ratio", C.unit_ratio("precio", "metrostotales"))
-    model.fences = iqr_fences(ratio.where(F.col("tipodepropiedad").isNotNull()),
-                              ["tipodepropiedad"], "_ratio")
+    ratio = model.fill(x).withColumn("_ratio", C.unit_ratio("precio", "metrostotales"))
+    model.fences = _fences(ratio.where(F.col("tipodepropiedad").isNotNull()),
+                           ["tipodepropiedad"], "_ratio")
     return model
 
 
@@ -137,22 +182,7 @@ def clean_standard_frame(both: DataFrame) -> DataFrame:
 
 def clean_compact_frame(both: DataFrame) -> DataFrame:
     """Compact recipe: standard, then amenity parts dropped, age banded, year only."""
-    model = fit_standard(both.where("is_train"))
-    tr = F.col("is_train")
-    x = C.drop_null_rows(both, CATS, only=tr)
-    x = model.fill(x)
-    x = C.group_iqr_filter(x, "tipodepropiedad", C.unit_ratio("precio", "metrostotales"),
-                           only=tr, fences=model.fences, value_name="_ratio").drop("_ratio")
-    x = C.repair_total_area(x)
-    x = x.withColumn("extras", (F.col("garages") + F.col("piscina") + F.col("usosmultiples")
-                                + F.col("gimnasio")).cast("int"))
-    x = x.withColumn("antiguedad", age_band(F.col("antiguedad")))
-    x = x.withColumns({c: F.col(c).cast("int") for c in
-                       ["habitaciones", "banos", "metroscubiertos", "metrostotales",
-                        "escuelascercanas", "centroscomercialescercanos"]})
-    return x.select("id", *CATS, "antiguedad", "habitaciones", "banos", "metroscubiertos",
-                    "metrostotales", "escuelascercanas", "centroscomercialescercanos",
-                    "precio", "extras", F.year("fecha").alias("anio"), "is_train")
+    return fit_standard(both.where("is_train")).compact(both)
 
 
 @dataclass
@@ -198,6 +228,19 @@ class RebasedCleanerModel:
                         "banos", "metroscubiertos", "metrostotales", *FLAGS, "anio",
                         "habitable", "metros", "precio", "is_train")
 
+    def save(self, path: str) -> None:
+        self.shares.write.parquet(f"{path}/shares")
+        self.habitable.write.parquet(f"{path}/habitable")
+        self.fences.write.parquet(f"{path}/fences")
+        ages = self.age_fill or self.shares.sparkSession.createDataFrame([], "_age_fill double")
+        ages.write.parquet(f"{path}/age_fill")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RebasedCleanerModel":
+        shares, habitable, fences, age = (spark.read.parquet(f"{path}/{name}") for name in (
+            "shares", "habitable", "fences", "age_fill"))
+        return cls(shares, habitable, fences, age_fill=None if age.isEmpty() else age)
+
 
 def fit_rebased(train: DataFrame, age_from_mode: bool = False) -> RebasedCleanerModel:
     """Learn the rebased recipe's null shares, habitable flags and fences.
@@ -205,8 +248,13 @@ def fit_rebased(train: DataFrame, age_from_mode: bool = False) -> RebasedCleaner
     With ``age_from_mode`` a missing rebased age takes the training mode of the rebased
     age (ties to the smallest) instead of 0.
     """
-    shares = C.null_share_by_group(train, "tipodepropiedad", "metroscubiertos")
-    habitable = C.habitable_by_group(train)
+    kinds = checkpointed(train.where(F.col("tipodepropiedad").isNotNull())
+                         .groupBy("tipodepropiedad", "banos", "habitaciones")
+                         .agg(F.count(F.lit(1)).alias("_n"),
+                              F.count_if(F.col("metroscubiertos").isNull()).alias("_nulls")))
+    shares = kinds.groupBy("tipodepropiedad").agg(
+        (F.sum("_nulls") / F.sum("_n")).alias("null_share"))
+    habitable = C.habitable_by_group(kinds, weight=F.col("_n"))
     fill = None
     if age_from_mode:
         ages = train.select(rebase_age(F.col("antiguedad"), F.col("fecha")).alias("_a"))
@@ -216,8 +264,8 @@ def fit_rebased(train: DataFrame, age_from_mode: bool = False) -> RebasedCleaner
             F.coalesce(F.col("_age_fill"), F.lit(0.0)).alias("_age_fill"))
     model = RebasedCleanerModel(shares, habitable, age_fill=fill)
     prepared = model.prepare(train).withColumn("_ratio", C.unit_ratio("precio", "metros"))
-    model.fences = iqr_fences(prepared.where(F.col("tipodepropiedad").isNotNull()),
-                              ["tipodepropiedad"], "_ratio")
+    model.fences = _fences(prepared.where(F.col("tipodepropiedad").isNotNull()),
+                           ["tipodepropiedad"], "_ratio")
     return model
 
 
@@ -267,8 +315,6 @@ def clean_log_area_frame(both: DataFrame) -> LogAreaResult:
         "metrostotales": F.coalesce(F.log1p("metrostotales"), zero),
     })
     x = C.fill_constants(x, {"banos": 0.0, "habitaciones": 0.0, "garages": 0.0})
-    codes = fit_binary_encoder(x, ["tipodepropiedad", "provincia", "ciudad"])
-    x = codes.transform(x)
     area_sum = F.col("metroscubiertos") + F.col("metrostotales")
     x = x.withColumns({
         "metros": F.abs(area_sum),
@@ -279,8 +325,9 @@ def clean_log_area_frame(both: DataFrame) -> LogAreaResult:
             "banos", "metroscubiertos", "metrostotales", "fecha", *FLAGS, "precio",
             "tipodepropiedad_bits", "provincia_bits", "ciudad_bits", "metros", "preciomt2",
             "logpreciomt2", "logprecio", "is_train"]
-    unfenced = x.select(*cols)
-    fence = iqr_fences(unfenced.where(tr), [], "logpreciomt2")
+    codes = fit_binary_encoder(x, ["tipodepropiedad", "provincia", "ciudad"])
+    unfenced = codes.transform(x).select(*cols)
+    fence = _fences(x.where(tr), [], "logpreciomt2")
     table = global_fence(unfenced, "logpreciomt2", fence)
     return LogAreaResult(table, unfenced, codes, fence)
 

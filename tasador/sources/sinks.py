@@ -11,12 +11,12 @@ def write_submission(predictions: DataFrame, path: str, header: bool = True,
     out = predictions.select("id", target)
     if not header:
         out = out.withColumnRenamed(target, "precio")
-    out.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    out.write.option("header", str(header).lower()).csv(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write an intermediate table (Parquet by default, or CSV with a header)."""
-    w = df.write.mode("overwrite")
+    w = df.write
     if fmt == "csv":
         w.option("header", "true").csv(path)
     else:

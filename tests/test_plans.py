@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tasador.plans import (cleaning_jobs, encoding_jobs, feature_jobs, metric_jobs,
                            profile_jobs, recipe_jobs)
@@ -37,3 +38,19 @@ def test_scan_is_pruned_to_needed_columns(spark, sf_small):
     for s in schemas:
         cols = {c.split(":")[0] for c in s.split(",")}
         assert "descripcion" not in cols and "titulo" not in cols and "lat" not in cols
+
+
+@pytest.mark.parametrize("job", [recipe_jobs.clean_standard, recipe_jobs.clean_compact,
+                                 recipe_jobs.clean_rebased, recipe_jobs.clean_log_area],
+                         ids=lambda j: j.__name__)
+def test_recipes_read_each_table_three_times_at_most(spark, sf_small, monkeypatch, job):
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def noted(df, *args, **options):
+        plans.append(physical_plan(df))
+        return checkpoint(df, *args, **options)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", noted)
+    plans.append(physical_plan(job(spark, sf_small)))
+    for table in ("listings_train", "listings_test"):
+        assert sum(len(re.findall(rf"FileScan parquet.*{table}", p)) for p in plans) <= 3
