@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tasador.llm.class_model import score_texts
 from tasador.llm.cost_packing import pack_by_cost
-from tasador.llm.language_spans import UNKNOWN, fit_languages, label_languages
+from tasador.llm.language_spans import fit_languages, in_a_language, label_languages
 from tasador.llm.license_scan import scan_licenses
 from tasador.llm.mixture_shards import interleave_sources
 from tasador.llm.ngram_join import similar_documents
 from tasador.llm.soft_mixing import mix_to_targets
-from tasador.llm.storage import new_folder
+from tasador.llm.storage import new_folder, written
 from tasador.llm.streaming_dedup import find_copies
 from tasador.llm.target_quality import fit_ratios, judge_quality
 from tasador.llm.token_alignment import align_tokens
@@ -144,13 +144,18 @@ def _kept(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    found = label_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return _kept(docs, found)
+    return in_a_language(docs, fit_languages(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _kept(docs, find_copies(docs).where("kept"))
+    """Keep one document of each group of equal texts, and one of rows that are repeated."""
+    kept = _kept(docs, find_copies(docs).where("kept"))
+    again = written(docs.groupBy("doc_id").count().where("count > 1"), "repeated")
+    if again.isEmpty():
+        return kept
+    once = kept.join(again.select(F.col("doc_id").alias("again")),
+                     F.col("doc_id").eqNullSafe(F.col("again")), "left_anti")
+    return once.union(_kept(kept, again).dropDuplicates(["doc_id", "text"]))
 
 
 def keep_one_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -138,8 +138,12 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     total = scores.sum(axis=0)
     main = int(total.argmax())
     gain = np.cumsum(scores - scores[:, main:main + 1], axis=0)
-    low = np.minimum.accumulate(np.vstack([np.zeros((1, scores.shape[1])), gain]), axis=0)[:-1]
-    if not len(scores) or (gain - low).max() <= switch:  # no stretch is worth a change
+    before = np.vstack([np.zeros((1, scores.shape[1])), gain])[:-1]
+    low = np.minimum.accumulate(before, axis=0)
+    # No stretch is worth a change from the main label and back, and no first and last stretch
+    # together are worth the change of a path that never has the main label.
+    if not len(scores) or ((gain - low).max() <= switch
+                           and gain.max() + (gain[-1] - before).max() <= switch):
         return np.full(len(scores), main)
     back = np.empty(scores.shape, np.int64)
     held = np.zeros(scores.shape[1])
@@ -157,6 +161,21 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     return path
 
 
+def in_a_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` that ``label_languages`` gives a language: those with a letter, if
+    any language was learned.  Texts are read once and all columns are kept."""
+    def keep(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            found = np.zeros(len(texts), bool)
+            for first, last in _runs(texts) if model.languages else ():
+                _, _, starts, begins = _read(texts[first:last])
+                found[first:last] = np.diff(np.searchsorted(starts, begins)) > 0
+            yield batch.filter(pa.array(found))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> DataFrame:
     """Languages of every text: ``doc_id``, ``lang_pred`` (that of most letters),
     ``score`` (its share of the letters) and ``spans`` of equal language, as structs of

@@ -117,7 +117,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
 
     ``targets`` maps each domain of ``labelled`` to its share of all tokens (words here).  For
     the domains in ``limited`` it is an upper limit: few or no documents of them do not make
-    the other domains smaller.
+    the other domains smaller.  Documents belong to domains in part, so a limit can be lower than
+    any rates reach while the other domains stay whole; the rates then come as near as they can.
     Returns one row per document: ``doc_id``, ``n_tokens``, ``domains`` (probability by
     domain, in the order of ``targets``), ``rate`` from 0 to ``most``, and ``copies``, the
     rate rounded up or down by a hash of doc_id so that its mean is the rate.  A null or
@@ -130,7 +131,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     known = labelled.join(docs.select("doc_id").where("doc_id is not null"), "doc_id", "left_semi")
     if known.where(F.col("domain").isin(domains)).isEmpty():
-        scored = text.select("doc_id", F.size(F.split(F.trim("text"), r"\s+")).alias("tokens"),
+        scored = text.select("doc_id", F.size(F.filter(
+            F.split("text", r"\s+"), lambda w: w != "")).alias("tokens"),
                              F.array(*[F.lit(1 / len(domains))] * len(domains)).alias("shares"))
     else:
         scored = fit_domains(docs, labelled, domains).transform(text).select(

@@ -31,17 +31,18 @@ def without_spaces(text: Column) -> Column:
 
 def fingerprints(docs: DataFrame, digest_characters: int = DIGEST_CHARACTERS) -> DataFrame:
     """What the stream carries of each document: ``digest``, ``text_sha256``, ``doc_id``,
-    ``points`` (characters of the original text) and ``place`` (the file it is in)."""
+    ``points`` (characters of the original text), ``place`` (the file it is in) and ``row``,
+    a number that tells repeated rows apart."""
     sha = F.sha2(without_spaces(F.col("text")).cast("binary"), 256)
     return docs.select(
         F.substring(sha, 1, digest_characters).alias("digest"), sha.alias("text_sha256"),
         "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("points"),
-        F.input_file_name().alias("place"))
+        F.input_file_name().alias("place"), F.monotonically_increasing_id().alias("row"))
 
 
 def _staying() -> Column:
     """The document of a group that stays: most characters, then the smallest doc_id."""
-    best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id"), "place"))
+    best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id"), "place", "row"))
     return best.alias("best")
 
 
@@ -77,7 +78,7 @@ def find_copies(docs: DataFrame, digest_characters: int = DIGEST_CHARACTERS,
     characters in the original text, then the smallest doc_id), ``group_size``, ``kept`` and
     ``text_sha256`` of the text without white space.  A null text is empty.  doc_id is a
     whole number; a null one stays only if its whole group has none.  If rows repeat the
-    doc_id that stays, all of them are marked kept.  An empty table gives an empty result;
+    doc_id that stays, one of them is marked kept.  An empty table gives an empty result;
     other columns are ignored.
     """
     spark = docs.sparkSession
@@ -93,7 +94,8 @@ def find_copies(docs: DataFrame, digest_characters: int = DIGEST_CHARACTERS,
     found = written(
         prints.join(state, "digest").select(
             "digest", "text_sha256", "doc_id", "points", "place", "seen",
-            (-F.col("best.minus_id")).alias("keep_id")), "copies")
+            (-F.col("best.minus_id")).alias("keep_id"),
+            (F.col("row") == F.col("best.row")).alias("kept")), "copies")
 
     # Full bytes of every hit: a group is sound if its least and greatest texts are the same.
     hits = found.where("seen > 1").select("doc_id").distinct()
@@ -105,18 +107,18 @@ def find_copies(docs: DataFrame, digest_characters: int = DIGEST_CHARACTERS,
         again.select(digest.alias("digest"), text.alias("text")).groupBy("digest")
         .agg(F.min("text").alias("least"), F.max("text").alias("most"))
         .where("least <> most").select("digest"), "clashes")
-    result = found.select("doc_id", "keep_id", F.col("seen").alias("group_size"), "text_sha256")
+    columns = ["doc_id", "keep_id", F.col("seen").alias("group_size"), "kept", "text_sha256"]
+    result = found.select(*columns)
     if not clashes.isEmpty():
-        apart = (docs.select("doc_id", "text").withColumn("plain", text)
+        apart = written(docs.select("doc_id", "text").withColumn("plain", text)
                  .withColumn("digest", digest).join(clashes, "digest", "left_semi")
                  .withColumn("points", F.coalesce(F.length("text"), F.lit(0)))
-                 .withColumn("place", F.lit("")))
+                 .withColumns({"place": F.lit(""), "row": F.monotonically_increasing_id()}), "apart")
         groups = apart.groupBy("plain").agg(_staying(), F.count(F.lit(1)).alias("group_size"))
         result = (found.join(clashes, "digest", "left_anti")
-                  .select("doc_id", "keep_id", F.col("seen").alias("group_size"), "text_sha256")
+                  .select(*columns)
                   .union(apart.join(groups, "plain").select(
                       "doc_id", -F.col("best.minus_id"), "group_size",
+                      F.col("row") == F.col("best.row"),
                       F.sha2(F.col("plain").cast("binary"), 256))))
-    return result.select("doc_id", "keep_id", "group_size",
-                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                         "text_sha256")
+    return result

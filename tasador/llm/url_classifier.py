@@ -19,11 +19,12 @@ RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org
 
 # Host and path words of made-up addresses that are labelled for training.  Every unwanted
 # word is paired with every prefix and page below, as is every plain word.
-UNWANTED = ["casino-win", "cheap-pills", "spam-farm", "ads-track", "adult-x", "free-bets",
-            "poker-bonus", "xxx-cams", "click-track", "loan-offers", "slots-online", "pills-shop"]
-PLAIN = ["library", "thernews", "ththand", "theaonline", "tionble", "riverside", "anderson",
-         "thermal", "weather", "museum", "thinker", "garden", "recipes", "history", "tionther",
-         "school", "thonsh", "station", "theatre", "mountain"]
+UNWANTED = ["casino-royal", "pills-direct", "spam-mail", "ad-server", "adult-chat", "sport-bets",
+            "poker-bonus", "xxx-cams", "click-tracker", "loan-offers", "slots-online",
+            "pills-shop", "win-prizes", "farm-of-links", "free-money", "cheap-watches"]
+PLAIN = ["library", "theatre", "nation", "another", "thermal", "weather", "museum", "thinker",
+         "garden", "recipes", "history", "southern", "school", "station", "thirteenth",
+         "mountain", "riverside", "anderson", "edition", "thousand"]
 PREFIXES = ["", "www.", "blog.", "m."]
 PAGES = [".example.com/en/12", ".example.net/fr/345.html", ".example.org/de/7/",
          ".example.net/es/901"]

@@ -135,6 +135,14 @@ def test_copies_equal_a_dictionary_of_texts(odd_docs, digits):
     assert got == copies(rows)
 
 
+@pytest.mark.parametrize("digits", [64, 1])
+def test_one_of_repeated_rows_is_kept(spark, digits):
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "ab"), (3, "c"), (3, "c"), (4, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = find_copies(docs, digits).where("kept").collect()
+    assert sorted((r.doc_id, r.group_size) for r in got) == [(1, 4), (3, 2), (4, 1)]
+
+
 def test_no_copies_in_an_empty_table(no_docs):
     assert find_copies(no_docs).count() == 0
 

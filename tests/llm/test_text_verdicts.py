@@ -97,6 +97,14 @@ def test_path_is_the_best_of_all():
         assert value(best_path(scores, 1.5).tolist()) == pytest.approx(best)
 
 
+def test_path_can_leave_out_the_label_that_is_best_overall():
+    scores = np.zeros((20, 3))
+    # Two labels gain 10 in one half and lose as much in the other; a change costs 12.
+    scores[:, 0] = 0.001
+    scores[:10, 1:], scores[10:, 1:] = [1, -1], [-1, 1]
+    assert best_path(scores, 12.0).tolist() == [1] * 10 + [2] * 10
+
+
 def test_language_of_held_out_documents(spark, sf_mid, odd_docs, no_docs):
     got = jobs.language_predictions(spark, sf_mid).join(
         spark.read.parquet(f"{sf_mid}/documents.parquet"), "doc_id").where("held_out").collect()
