@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tasador.llm.slice_lookup import (SLICE_BYTES, look_up, one_row, packed,
                                       slice_numbers, unpacked)
 from tasador.llm.storage import written
-from tasador.llm.text_arrays import LOWER, text_slices, word_hashes, word_keys, word_spans
+from tasador.llm.text_arrays import LOWER, Slice, text_slices, word_hashes, word_keys, word_spans
 
+# Slices whose tokens share one list of keys, so that fewer keys are looked up.
+JOINED = 4
 CLASSES = 32
 GROUP_BITS = 16
 ENDING_BYTES = 6
@@ -49,33 +51,70 @@ class ClassModel(NamedTuple):
     words: int
 
 
-def token_slices(batches, slice_bytes: int = SLICE_BYTES):
-    """One row per slice of ``(doc_id, text, training)`` batches: ``keys`` of its distinct
-    tokens, their ``groups`` and counts in ``trained`` texts, and the place among them of each
-    token of each document (``n_tokens``, with its end).  A key begins with the bits of its
-    group."""
-    number = slice_numbers()
+class Tokens(NamedTuple):
+    """Tokens of some texts: distinct ``keys``, their counts in training texts (``trained``), the
+    place of each token among the keys, and the texts' ids, kind and numbers of tokens."""
+
+    keys: np.ndarray
+    trained: np.ndarray
+    places: np.ndarray
+    doc_ids: pa.Array
+    training: np.ndarray
+    n_tokens: np.ndarray
+
+
+def read_tokens(part: Slice, doc_ids: pa.Array, training: pa.Array) -> Tokens:
+    """The tokens of a slice of texts.  A key begins with the bits of its group."""
+    data = LOWER[part.data]
+    starts, ends, first = word_spans(data, part.offsets)
+    endings = word_hashes(data, np.maximum(starts, ends - ENDING_BYTES), ends)
+    keys = word_keys(data, starts, ends) >> np.uint64(GROUP_BITS)
+    keys |= endings & ~np.uint64((1 << 64 - GROUP_BITS) - 1)
+    keys = np.insert(keys, first[1:], END_KEY)
+    own, places = np.unique(keys, return_inverse=True)
+    training, n_tokens = training.to_numpy(zero_copy_only=False), np.diff(first) + 1
+    trained = np.bincount(places, np.repeat(training, n_tokens), len(own)).astype(np.int64)
+    return Tokens(own, trained, places.astype(np.uint32), doc_ids, training, n_tokens)
+
+
+def joined_tokens(parts: list[Tokens]) -> Tokens:
+    """The tokens of several slices over one list of keys, of which frequent ones come first."""
+    own, place = np.unique(np.concatenate([p.keys for p in parts]), return_inverse=True)
+    cuts = np.cumsum([0] + [len(p.keys) for p in parts])
+    places = np.concatenate([place[a:][p.places] for a, p in zip(cuts, parts)])
+    common = np.argsort(-np.bincount(places, minlength=len(own)), kind="stable")
+    rank = np.empty(len(own), np.int64)
+    rank[common] = np.arange(len(own))
+    trained = np.bincount(place, np.concatenate([p.trained for p in parts]), len(own))
+    return Tokens(own[common], trained[common].astype(np.int64), rank[places],
+                  pa.concat_arrays([p.doc_ids for p in parts]),
+                  np.concatenate([p.training for p in parts]),
+                  np.concatenate([p.n_tokens for p in parts]))
+
+
+def token_slices(batches, joined: int = JOINED):
+    """One row for each ``joined`` slices of ``(doc_id, text, training)`` batches: ``keys`` of
+    its distinct tokens, their ``groups`` and counts in ``trained`` texts, and the place among
+    them of each token of each document (``n_tokens``, with its end)."""
+    number, held = slice_numbers(), []
+
+    def row():
+        all_ = joined_tokens(held)
+        held.clear()
+        return one_row(
+            slice=next(number), keys=all_.keys.view(np.int64),
+            groups=packed(all_.keys >> np.uint64(64 - GROUP_BITS)), trained=all_.trained,
+            doc_ids=all_.doc_ids, training=all_.training, n_tokens=packed(all_.n_tokens),
+            tokens=packed(all_.places))
+
     for batch in batches:
-        for part in text_slices(batch.column(1), slice_bytes):
-            data = LOWER[part.data]
-            starts, ends, first = word_spans(data, part.offsets)
-            endings = word_hashes(data, np.maximum(starts, ends - ENDING_BYTES), ends)
-            keys = word_keys(data, starts, ends) >> np.uint64(GROUP_BITS)
-            keys |= endings & ~np.uint64((1 << 64 - GROUP_BITS) - 1)
-            keys = np.insert(keys, first[1:], END_KEY)
-            n_tokens = np.diff(first) + 1
-            training = batch.column(2).slice(part.first, part.last - part.first)
-            weight = np.repeat(training.to_numpy(zero_copy_only=False).astype(np.int64), n_tokens)
-            own, tokens, times = np.unique(keys, return_inverse=True, return_counts=True)
-            common = np.argsort(-times, kind="stable")  # frequent tokens get small numbers
-            place = np.empty(len(own), np.int64)
-            place[common] = np.arange(len(own))
-            own, tokens = own[common], place[tokens]
-            yield one_row(
-                slice=next(number), keys=own.view(np.int64), groups=packed(own >> np.uint64(64 - GROUP_BITS)),
-                trained=np.bincount(tokens, weight, len(own)).astype(np.int64),
-                doc_ids=batch.column(0).slice(part.first, part.last - part.first),
-                training=training, n_tokens=packed(n_tokens), tokens=packed(tokens))
+        for part in text_slices(batch.column(1), SLICE_BYTES):
+            size = part.last - part.first
+            held.append(read_tokens(part, *(batch.column(k).slice(part.first, size) for k in (0, 2))))
+            if len(held) == joined:
+                yield row()
+    if held:
+        yield row()
 
 
 def neighbour_counts(slices: DataFrame, classes: np.ndarray) -> np.ndarray:
