@@ -3,8 +3,9 @@
 A classifier trained on a labelled table gives each document a probability per domain.  The
 expected tokens of a domain are the documents' tokens times probability times rate.  Rates
 are fitted by projected-gradient least squares: each step moves all rates against the gap
-between expected and wanted totals and cuts them back to the allowed range.  A step needs one
-distributed sum per domain; rates are never collected.
+between expected and wanted totals, goes on a little in the direction of the step before, and
+cuts the rates back to the allowed range.  A step needs one distributed sum per domain; rates
+are never collected.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ from tasador.llm.storage import written
 LABELLED_LIMIT = 8_000
 FEATURES = 1 << 13
 STEPS = 40
-# Fitting ends once the largest gap is under this share of all tokens, or shrinks by less
-# than a twentieth in five steps because the allowed rates can't close it.
+# Fitting ends once no allowed rates can make the gap smaller by this share of all tokens.
 TOLERANCE = 0.001
 
 
@@ -48,15 +48,32 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: Sequence[str],
     ]).fit(rows)
 
 
-def _rate(steps: Sequence[np.ndarray], most: float) -> Column:
-    """The rate after all steps: 1 at first, then moved and cut back by each."""
-    rate = F.lit(min(1.0, most))
+def _weighted(weights: Column) -> Column:
+    """A document's probabilities times ``weights``, summed."""
+    return F.aggregate(F.zip_with(weights, "shares", lambda a, b: a * b), F.lit(0.0),
+                       lambda x, y: x + y)
+
+
+def _vector(values: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(x)) for x in values])
+
+
+def _rate(steps: Sequence[tuple[np.ndarray, float]], most: float) -> Column:
+    """The rate after all steps: 1 at first, then moved and cut back by each.  A step has a
+    weight per domain, and says how far the rate goes on in the direction of the last step."""
+    start = F.lit(min(1.0, most))
     if not steps:
-        return rate
-    moves = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
-    return F.aggregate(moves, rate, lambda r, step: F.greatest(F.lit(0.0), F.least(
-        F.lit(float(most)), r + F.aggregate(
-            F.zip_with(step, "shares", lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y))))
+        return start
+    moves = F.array(*[F.struct(_vector(by).alias("by"), F.lit(float(on)).alias("on"))
+                      for by, on in steps])
+
+    def move(state: Column, step: Column) -> Column:
+        ahead = state["now"] + step["on"] * (state["now"] - state["last"])
+        moved = F.greatest(F.lit(0.0), F.least(F.lit(float(most)), ahead + _weighted(step["by"])))
+        return F.struct(state["now"].alias("last"), moved.alias("now"))
+
+    return F.aggregate(moves, F.struct(start.alias("last"), start.alias("now")), move,
+                       lambda state: state["now"])
 
 
 def domain_totals(held: np.ndarray, wanted: np.ndarray, limited: np.ndarray) -> np.ndarray:
@@ -78,37 +95,49 @@ def domain_totals(held: np.ndarray, wanted: np.ndarray, limited: np.ndarray) ->
     return np.where(limited, np.minimum(held, wanted * total), totals)
 
 
-def fit_rates(rows: DataFrame, shares: Sequence[float], most: float = 1.0,
-              steps: int = STEPS, limited: Sequence[bool] | None = None) -> list[np.ndarray]:
-    """Steps whose rates make the expected domain totals match ``shares``.
+def fit_rates(rows: DataFrame, shares: Sequence[float], most: float = 1.0, steps: int = STEPS,
+              limited: Sequence[bool] | None = None,
+              ) -> tuple[list[tuple[np.ndarray, float]], np.ndarray]:
+    """Steps whose rates bring the expected domain totals as near to ``shares`` as any allowed
+    rates can, and the totals that they reach.
 
     ``rows`` has ``tokens`` and ``shares``, the document's probability per domain.  The
     totals are those of ``domain_totals`` at rate ``most``.  If all documents have the same
     probabilities, no rates change the shares and all documents are taken at rate ``most``.
-    Each step divides the gap by the second moments of the probabilities, which makes the
-    gradient's scale the same for all domains.
+
+    For a gap between wanted and reached totals, the rates that suit it best are ``most`` for
+    documents that lessen it and 0 for others.  What these would gain bounds what is still to
+    be gained, so that fitting ends near the optimum whether or not the targets can be met.
     """
     n, wanted = len(shares), np.asarray(shares, float)
     at = [F.col("shares")[i] for i in range(n)]
     first = rows.agg(*[F.sum(F.col("tokens") * a) for a in at], *[
         F.sum(F.col("tokens") * a * b) for a in at for b in at]).first()
     if first[0] is None:
-        return []
+        return [], np.zeros(n)
     held, moments = np.array(first[:n], float), np.array(first[n:], float).reshape(n, n)
-    target = held * most
-    if np.trace(moments) * held.sum() - held @ held > 1e-9 * held.sum() ** 2:
-        target = domain_totals(target, wanted, np.asarray(limited or [False] * n))
-    scale = np.linalg.pinv(moments + np.eye(n) * 1e-9 * max(moments.max(), 1))
-    done: list[np.ndarray] = []
-    now = held * min(1.0, most)
-    gaps = [np.abs(target - now).max()]
-    while len(done) < steps and gaps[-1] > TOLERANCE * held.sum() and not (
-            len(gaps) > 5 and gaps[-1] > 0.95 * gaps[-6]):
-        done.append(scale @ (target - now))
+    if np.trace(moments) * held.sum() - held @ held <= 1e-9 * held.sum() ** 2:
+        return [(np.full(n, float(most)), 0.0)], held * most
+    target = domain_totals(held * most, wanted, np.asarray(limited or [False] * n))
+    size = np.linalg.eigvalsh(moments)[-1]
+    done: list[tuple[np.ndarray, float]] = []
+    last = now = held * min(1.0, most)
+    run = 0  # steps since the last one that turned back
+    while len(done) < steps:
+        on = run / (run + 3)
+        gap, ahead = target - now, target - now - on * (now - last)
+        done.append((ahead / size, on))
         rate = _rate(done, most)
-        now = np.array(rows.agg(*[F.sum(F.col("tokens") * rate * a) for a in at]).first(), float)
-        gaps.append(np.abs(target - now).max())
-    return done
+        *sums, best = rows.agg(
+            *[F.sum(F.col("tokens") * rate * a) for a in at],
+            F.sum(F.col("tokens") * most * F.greatest(F.lit(0.0), _weighted(_vector(gap))))).first()
+        least = np.sqrt(max(0.0, gap @ gap - 2 * (best - gap @ now)))
+        if np.linalg.norm(gap) - least <= TOLERANCE * held.sum():
+            done.pop()
+            break
+        last, now = now, np.array(sums, float)
+        run = 0 if ahead @ (now - last) < 0 else run + 1
+    return done, now
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
@@ -118,10 +147,12 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     ``targets`` maps each domain of ``labelled`` to its share of all tokens (words here).  For
     the domains in ``limited`` it is an upper limit: few or no documents of them do not make
     the other domains smaller.  Documents belong to domains in part, so a limit can be lower than
-    any rates reach while the other domains stay whole; the rates then come as near as they can.
+    any rates reach while the other domains stay whole.  The rates are then those with the least
+    squared distance to all totals, and the limit is exceeded: ``reached`` says by how much.
     Returns one row per document: ``doc_id``, ``n_tokens``, ``domains`` (probability by
-    domain, in the order of ``targets``), ``rate`` from 0 to ``most``, and ``copies``, the
-    rate rounded up or down by a hash of doc_id so that its mean is the rate.  A null or
+    domain, in the order of ``targets``), ``rate`` from 0 to ``most``, ``copies``, the
+    rate rounded up or down by a hash of doc_id so that its mean is the rate, and ``reached``,
+    the share of each domain in the whole mixture (the same in all rows; zeros without tokens).  A null or
     empty text has no tokens and keeps the rate that its probabilities give.  Null and
     repeated ids are returned as they are.  An empty table gives an empty result, and
     without labelled rows every domain is equally probable and all rates are ``most``.
@@ -141,10 +172,10 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
         scored = scored.select("doc_id", "tokens", F.slice(filled, 1, len(domains)).alias("shares"))
     rows = written(scored, "domains")
     total = sum(targets.values())
-    rate = _rate(fit_rates(rows, [targets[d] / total for d in domains], most,
-                           limited=[d in limited for d in domains]), most)
+    steps, totals = fit_rates(rows, [targets[d] / total for d in domains], most,
+                              limited=[d in limited for d in domains])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
-    return rows.withColumn("rate", rate).select(
+    return rows.withColumn("rate", _rate(steps, most)).select(
         "doc_id", F.col("tokens").cast("long").alias("n_tokens"), F.col("shares").alias("domains"),
         "rate", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int"))
-        .cast("int").alias("copies"))
+        .cast("int").alias("copies"), _vector(totals / (totals.sum() or 1.0)).alias("reached"))

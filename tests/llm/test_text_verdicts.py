@@ -11,7 +11,7 @@ import pytest
 from tasador.llm import jobs
 from tasador.llm.language_spans import best_path, fit_languages, label_languages
 from tasador.llm.license_scan import evaluate, scan_licenses, to_postfix
-from tasador.llm.soft_mixing import mix_to_targets
+from tasador.llm.soft_mixing import domain_totals, mix_to_targets
 from tasador.llm.target_quality import fit_ratios, judge_quality
 
 
@@ -141,6 +141,23 @@ def test_mixture_reaches_its_targets(spark, sf_mid, odd_docs, no_docs):
     assert mix_to_targets(no_docs, labels, {"good": 1, "poor": 1}).count() == 0
 
 
+def test_limits_that_cannot_be_met_are_approached_and_reported(spark, sf_mid):
+    got = jobs.mixture_rates(spark, sf_mid).collect()
+    tokens = np.array([[r.n_tokens] for r in got]) * [r.domains for r in got]
+    rates, held = np.array([r.rate for r in got]), tokens.sum(axis=0)
+    wanted = domain_totals(held, np.array([0.97, 0.02, 0.01]), np.array([False, True, True]))
+    reached = rates @ tokens
+    assert got[0].reached == pytest.approx(reached / reached.sum(), abs=1e-6)
+    plain = np.ones(len(got))  # the same problem, solved by many short steps in one place
+    shares, size = np.array([r.domains for r in got]), np.linalg.norm(tokens.T @ [
+        r.domains for r in got], 2)
+    for _ in range(2000):
+        plain = np.clip(plain + shares @ (wanted - plain @ tokens) / size, 0, 1)
+    least = np.linalg.norm(wanted - plain @ tokens)
+    assert least > 0.01 * held.sum()
+    assert np.linalg.norm(wanted - reached) < least + 0.0011 * held.sum()
+
+
 @pytest.mark.parametrize("poor, toxic, labels", [(60, 0, "true"), (60, 1, "true"), (3, 1, "true"),
                                                  (3, 0, "quality = 1"), (60, 9, "false")])
 def test_scarce_unwanted_documents_leave_good_ones_whole(spark, tmp_path, poor, toxic, labels):
