@@ -1,4 +1,4 @@
-"""Scoring prediction runs against training prices, and hash-based splits."""
+"""Scoring and blending prediction runs, and hash-based splits."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasador.operators import evaluation as Ev
+from tasador.operators.blending import fit_blend
 from tasador.sources import tables as T
+from tasador.sources.sinks import write_submission, write_table
 
 
 def _scored(spark, folder) -> DataFrame:
@@ -70,11 +72,12 @@ def residual_analysis(spark: SparkSession, folder: str,
 
 
 def blend_predictions(spark: SparkSession, folder: str,
-                      weights: Mapping[str, float] | None = None) -> DataFrame:
+                      weights: Mapping[str, float] | None = None,
+                      out: str | None = None) -> DataFrame:
     """Weighted sum of several runs' predictions per listing.
 
     Only listings with a non-null prediction in every run of ``weights`` are kept;
-    weights are used as given.
+    weights are used as given.  With ``out`` the blend is also written there as a submission.
     """
     w = dict(weights or {"forest_compact_929": 0.4, "boost_rebased_500": 0.6})
     subs = T.distinct_rows(T.read_table(spark, folder, "submissions"),
@@ -83,10 +86,45 @@ def blend_predictions(spark: SparkSession, folder: str,
     weight = F.lit(0.0)
     for name, value in w.items():
         weight = F.when(F.col("run_name") == name, F.lit(float(value))).otherwise(weight)
-    return (runs.groupBy("id")
-            .agg(F.sum(weight * F.col("target")).alias("target"),
-                 F.count_distinct("run_name").alias("_runs"))
-            .where(F.col("_runs") == len(w)).select("id", "target"))
+    blend = (runs.groupBy("id")
+             .agg(F.sum(weight * F.col("target")).alias("target"),
+                  F.count_distinct("run_name").alias("_runs"))
+             .where(F.col("_runs") == len(w)).select("id", "target"))
+    if out:
+        write_submission(blend, out)
+    return blend
+
+
+def blend_fitted_weights(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Blend of all runs with the weights that suit known prices best.
+
+    A run without a prediction for a listing takes the mean of the other runs' there;
+    listings without any prediction are left out.  Weights are at least 0, sum to 1 and have
+    the least mean absolute error over the training listings among those predicted.  With
+    ``out`` the blend is written to ``<out>/submission`` and the weight of each run to
+    ``<out>/weights``.
+    """
+    subs = T.read_table(spark, folder, "submissions").select("run_name", "id", "target")
+    names = sorted(r.run_name for r in subs.select("run_name").distinct().collect())
+    if not names:
+        return subs.select("id", "target")
+    runs = subs.groupBy("id").agg(*[F.max(F.when(F.col("run_name") == name, F.col("target")))
+                                    .alias(f"_{i}") for i, name in enumerate(names)])
+    given = F.filter(F.array(*[f"_{i}" for i in range(len(names))]), F.isnotnull)
+    runs = (runs.withColumn("_given", given).where(F.size("_given") > 0)
+            .withColumn("_mean", F.aggregate("_given", F.lit(0.0), lambda a, b: a + b)
+                        / F.size("_given"))
+            .select("id", F.array(*[F.coalesce(f"_{i}", "_mean") for i in range(len(names))])
+                    .alias("targets")))
+    prices = T.train_listings(spark, folder, ["id", F.col("precio").alias("actual")])
+    weights = fit_blend(runs.join(prices, "id").select("targets", "actual").checkpoint(), len(names))
+    blend = runs.select("id", sum((F.lit(float(w)) * F.col("targets")[i]
+                                   for i, w in enumerate(weights)), F.lit(0.0)).alias("target"))
+    if out:
+        write_submission(blend, f"{out}/submission")
+        write_table(spark.createDataFrame([(n, float(w)) for n, w in zip(names, weights)],
+                                          "run_name string, weight double"), f"{out}/weights")
+    return blend
 
 
 _SCORED = """WITH s AS (SELECT DISTINCT run_name, id, target FROM submissions),

@@ -3,7 +3,7 @@ correlations and trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.quantiles import exact_median
@@ -330,3 +330,47 @@ r AS (
        AS abs_r, count(*) FILTER (WHERE {c} IS NOT NULL AND precio IS NOT NULL) AS n,
        var_pop({c}) FILTER (WHERE precio IS NOT NULL) AS v FROM t""" for c in NUMS) + """)
 SELECT column_name, abs_r FROM r WHERE n >= 2 AND v > 0 AND abs_r >= 0.5"""
+
+
+def monthly_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Median price per square metre by month, for the country and for each province, and
+    its ratio to the same month a year earlier.
+
+    Outliers of each property type are left out.  ``month`` is like 201602.  Months without
+    listings have no row, and the ratio is null where the earlier month has none.
+    """
+    df = T.train_listings(spark, folder, ["id", "tipodepropiedad", "provincia", "fecha",
+                                          "metrostotales", "metroscubiertos", "precio"])
+    ratio = C.unit_ratio("precio", F.coalesce("metrostotales", "metroscubiertos"))
+    kept = C.group_iqr_filter(df, "tipodepropiedad", ratio, value_name="ratio").select(
+        "provincia", "ratio", (F.year("fecha") * 100 + F.month("fecha")).alias("month"))
+    scopes = F.array(F.struct(F.lit("country").alias("scope"), F.lit(None).cast("string").alias("of")),
+                     F.struct(F.lit("province").alias("scope"), F.col("provincia").alias("of")))
+    rows = (kept.select("month", "ratio", F.explode(scopes).alias("_s"))
+            .select(F.col("_s.scope").alias("scope"), F.col("_s.of").alias("provincia"),
+                    "month", "ratio").where("scope = 'country' or provincia is not null"))
+    medians = exact_median(rows, ["scope", "provincia", "month"], "ratio", "median_unit")
+    year_before = (Window.partitionBy("scope", "provincia").orderBy("month")
+                   .rangeBetween(-100, -100))
+    return medians.select("scope", "provincia", "month", "n", "median_unit", F.try_divide(
+        F.col("median_unit"), F.max("median_unit").over(year_before)).alias("year_ratio"))
+
+
+MONTHLY_PRICE_INDEX_SQL = """
+WITH t AS (SELECT DISTINCT * FROM listings_train),
+r AS (SELECT tipodepropiedad, provincia, 100 * year(fecha) + month(fecha) AS month,
+             precio / nullif(coalesce(metrostotales, metroscubiertos), 0) AS ratio FROM t),
+q AS (SELECT tipodepropiedad, quantile_cont(ratio, 0.25) AS q1, quantile_cont(ratio, 0.75) AS q3
+      FROM r WHERE ratio IS NOT NULL GROUP BY 1),
+k AS (SELECT provincia, month, ratio FROM r LEFT JOIN q USING (tipodepropiedad)
+      WHERE ratio IS NOT NULL AND (tipodepropiedad IS NULL
+        OR ratio BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))),
+m AS (SELECT 'country' AS scope, NULL AS provincia, month, count(*) AS n,
+             median(ratio) AS median_unit FROM k GROUP BY month
+      UNION ALL
+      SELECT 'province', provincia, month, count(*), median(ratio) FROM k
+      WHERE provincia IS NOT NULL GROUP BY provincia, month)
+SELECT m.*, m.median_unit / nullif(e.median_unit, 0) AS year_ratio
+FROM m LEFT JOIN m e ON e.scope = m.scope AND e.month = m.month - 100
+  AND e.provincia IS NOT DISTINCT FROM m.provincia
+"""

@@ -19,6 +19,7 @@ CASES = [
     (P.price_histogram, P.PRICE_HISTOGRAM_SQL, ["bin"]),
     (P.box_statistics, P.BOX_STATISTICS_SQL, ["grp"]),
     (P.trend_line, P.TREND_LINE_SQL, ["scope", "grp"]),
+    (P.monthly_price_index, P.MONTHLY_PRICE_INDEX_SQL, ["scope", "provincia", "month"]),
     (P.median_unit_price_by_age, P.MEDIAN_UNIT_PRICE_BY_AGE_SQL, ["antiguedad"]),
 ]
 
