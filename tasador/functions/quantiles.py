@@ -38,9 +38,12 @@ def _value_bin(v: Column) -> Column:
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
                     probs: Sequence[float], prefix: str = "q",
-                    count_col: str = "n") -> DataFrame:
+                    count_col: str = "n", interpolate: bool = True) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (possibly none).
 
+    Without ``interpolate`` a quantile is the smallest value that at least the share ``p`` of
+    the values don't exceed.
+
     Null, NaN and infinite values are ignored.  Output: the keys, one column per
     probability named by ``qname(p, prefix)``, and ``count_col`` (values used).
     Null keys form their own group, as in ``groupBy``.
@@ -58,7 +61,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
     bins = (counts.groupBy(*names, "_bin").agg(F.sum("_c").alias("_held"))
             .withColumn("_first", F.coalesce(F.sum("_held").over(before), F.lit(0)))
             .withColumn("_n", F.sum("_held").over(group)))
-    places = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    places = [F.lit(float(p)) * (F.col("_n") - 1) if interpolate else
+              F.greatest(F.ceil(F.round(F.lit(float(p)) * F.col("_n"), 6)) - 1, F.lit(0))
+              for p in probs]
     ranks = [r for pos in places for r in (F.floor(pos), F.ceil(pos))]
     wanted = F.lit(False)
     for r in ranks:

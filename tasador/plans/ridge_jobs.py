@@ -29,12 +29,17 @@ CATS = T.CATEGORY_COLUMNS
 
 
 def linear_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebased-recipe rows with ``y``, the log of one plus the price per metre (null in test
+    """The rows of ``linear_features`` for the listings in a folder."""
+    return linear_features(R.listing_frame(spark, folder))
+
+
+def linear_features(both: DataFrame) -> DataFrame:
+    """Rebased-recipe rows of stacked training and test listings with ``y``, the log of one plus the price per metre (null in test
     rows), and numeric features without nulls.
 
     Features that are skewed over the training rows are logged; nulls then take the mean over
     training and test rows.  Training rows without a finite ``y`` are dropped."""
-    rows = M.cleaned(spark, folder, "rebased")
+    rows = checkpointed(R.clean_rebased_frame(both))
     y = F.log1p(F.try_divide("precio", "metros"))
     finite = y.isNotNull() & ~F.isnan(y) & (F.abs(y) != float("inf"))
     rows = rows.withColumn("y", F.when(finite, y)).where(~F.col("is_train") | F.col("y").isNotNull())
@@ -128,14 +133,9 @@ def ridge_alpha_search(spark: SparkSession, folder: str, alphas: Sequence[float]
                                  "alpha double, cv_rmse double, best boolean")
 
 
-def predict_prices_ridge(spark: SparkSession, folder: str, alpha: float | str = 5.0,
-                         out: str | None = None) -> DataFrame:
-    """Price test listings by a ridge on log unit price with category indicators.
-
-    ``alpha="best"`` takes the penalty that the search marks.  The price is null without
-    metres, and a category that no training row has adds nothing.  With ``out`` the submission
-    is written there."""
-    rows = linear_rows(spark, folder)
+def price_test_rows(rows: DataFrame, alpha: float | str = 5.0) -> tuple[DataFrame, int]:
+    """``(id, metros, target)`` of the test rows among ``linear_features`` rows, and the number
+    of training rows that the ridge was fitted on."""
     moments, _, best = _searched(rows, 5, RIDGE_ALPHAS if alpha == "best" else (1.0,))
     b = solve_ridge(moments.products.sum(axis=0), moments.with_y.sum(axis=0),
                     best if alpha == "best" else alpha)
@@ -146,10 +146,21 @@ def predict_prices_ridge(spark: SparkSession, folder: str, alpha: float | str =
     for c in CATS:
         codes = [(name[1], float(x)) for name, x in zip(moments.names, b)
                  if name[0] == c and name[1] is not None]
-        table = spark.createDataFrame(codes, f"{c} string, _b_{c} double")
+        table = rows.sparkSession.createDataFrame(codes, f"{c} string, _b_{c} double")
         test = test.join(table, c, "left")
         value = value + F.coalesce(f"_b_{c}", F.lit(0.0))
-    priced = test.select("id", (F.col("metros") * F.expm1(value)).alias("target"))
+    priced = test.select("id", "metros", (F.col("metros") * F.expm1(value)).alias("target"))
+    return priced, int(moments.products[:, 0, 0].sum())
+
+
+def predict_prices_ridge(spark: SparkSession, folder: str, alpha: float | str = 5.0,
+                         out: str | None = None) -> DataFrame:
+    """Price test listings by a ridge on log unit price with category indicators.
+
+    ``alpha="best"`` takes the penalty that the search marks.  The price is null without
+    metres, and a category that no training row has adds nothing.  With ``out`` the submission
+    is written there."""
+    priced = price_test_rows(linear_rows(spark, folder), alpha)[0].select("id", "target")
     if out:
         write_submission(priced, out)
     return priced
