@@ -161,17 +161,48 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     return path
 
 
-def in_a_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` that ``label_languages`` gives a language: those with a letter, if
-    any language was learned.  Texts are read once and all columns are kept."""
+def _labelled(texts: list[str | None], model: LanguageModel, switch: float
+              ) -> tuple[list[str], list[float], list[list[dict]]]:
+    """Main language, its share of the letters, and spans of equal language of each text."""
+    languages, gram_scores, writes = model
+    preds, shares, spans = [], [], []
+    for first, last in _runs(texts):
+        low, bucket, starts, begins = _read(texts[first:last])
+        at = np.searchsorted(starts, begins)
+        if len(starts) and languages:
+            own = gram_scores[bucket]
+            own[low == 0] = 0
+            words = np.add.reduceat(own, starts, axis=0, dtype=np.float64)
+            size = np.add.reduceat((low > 0).astype(np.int64), starts)
+            can = writes[_scripts()[low[starts]]]
+            can |= ~can.any(axis=1, keepdims=True)
+            words = np.where(can, words, -1e6)
+        for k in range(last - first):
+            a, b = at[k], at[k + 1]
+            if a == b or not languages:
+                preds.append(UNKNOWN)
+                shares.append(0.0)
+                spans.append([])
+                continue
+            path = best_path(words[a:b], switch)
+            held = np.bincount(path, size[a:b], len(languages))
+            preds.append(languages[int(held.argmax())])
+            shares.append(float(held.max() / held.sum()))
+            cuts = np.r_[0, np.flatnonzero(np.diff(path)) + 1]
+            place = np.r_[starts[a + cuts] - begins[k], begins[k + 1] - begins[k] - 1]
+            spans.append([{"start": int(place[i]), "end": int(place[i + 1]),
+                           "lang": languages[path[c]]} for i, c in enumerate(cuts)])
+    return preds, shares, spans
+
+
+def in_a_language(docs: DataFrame, model: LanguageModel, switch: float = SWITCH) -> DataFrame:
+    """The rows of ``docs`` whose text is labelled with a language, as ``label_languages`` does.
+    Texts are read once and all columns are kept."""
     def keep(batches):
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            found = np.zeros(len(texts), bool)
-            for first, last in _runs(texts) if model.languages else ():
-                _, _, starts, begins = _read(texts[first:last])
-                found[first:last] = np.diff(np.searchsorted(starts, begins)) > 0
-            yield batch.filter(pa.array(found))
+            preds, _, _ = _labelled(texts, model, switch)
+            yield batch.filter(pa.array([p != UNKNOWN for p in preds], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
@@ -187,38 +218,10 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
     other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    languages, gram_scores, writes = model
 
     def label(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            preds, shares, spans = [], [], []
-            for first, last in _runs(texts):
-                low, bucket, starts, begins = _read(texts[first:last])
-                at = np.searchsorted(starts, begins)
-                if len(starts) and languages:
-                    own = gram_scores[bucket]
-                    own[low == 0] = 0
-                    words = np.add.reduceat(own, starts, axis=0, dtype=np.float64)
-                    size = np.add.reduceat((low > 0).astype(np.int64), starts)
-                    can = writes[_scripts()[low[starts]]]
-                    can |= ~can.any(axis=1, keepdims=True)
-                    words = np.where(can, words, -1e6)
-                for k in range(last - first):
-                    a, b = at[k], at[k + 1]
-                    if a == b or not languages:
-                        preds.append(UNKNOWN)
-                        shares.append(0.0)
-                        spans.append([])
-                        continue
-                    path = best_path(words[a:b], switch)
-                    held = np.bincount(path, size[a:b], len(languages))
-                    preds.append(languages[int(held.argmax())])
-                    shares.append(float(held.max() / held.sum()))
-                    cuts = np.r_[0, np.flatnonzero(np.diff(path)) + 1]
-                    place = np.r_[starts[a + cuts] - begins[k], begins[k + 1] - begins[k] - 1]
-                    spans.append([{"start": int(place[i]), "end": int(place[i + 1]),
-                                   "lang": languages[path[c]]} for i, c in enumerate(cuts)])
+            preds, shares, spans = _labelled(batch.column(1).to_pylist(), model, switch)
             yield pa.record_batch(
                 [batch.column(0), pa.array(preds, pa.string()), pa.array(shares, pa.float64()),
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()),

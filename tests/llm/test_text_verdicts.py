@@ -6,10 +6,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tasador.llm import jobs
-from tasador.llm.language_spans import best_path, fit_languages, label_languages
+from tasador.llm import jobs, language_spans
+from tasador.llm.language_spans import (LanguageModel, best_path, fit_languages, in_a_language,
+                                        label_languages)
 from tasador.llm.license_scan import evaluate, scan_licenses, to_postfix
 from tasador.llm.soft_mixing import domain_totals, mix_to_targets
 from tasador.llm.target_quality import fit_ratios, judge_quality
@@ -172,3 +174,23 @@ def test_scarce_unwanted_documents_leave_good_ones_whole(spark, tmp_path, poor,
         assert len(kept) > len(kinds) - 5
     else:
         assert len(kept) < 600 + 30
+
+
+def test_language_filter_searches_the_words_of_each_text(monkeypatch):
+    texts = ["casa grande", None, "12 %", "house"]
+    batch = pa.record_batch([pa.array(texts), pa.array([1, 2, 3, 4])], ["text", "doc_id"])
+
+    class Docs:
+        schema = batch.schema
+
+        def mapInArrow(self, keep, schema):
+            return pa.Table.from_batches(keep([batch]))
+
+    searched = []
+    monkeypatch.setattr(language_spans, "best_path",
+                        lambda words, switch: searched.append(len(words)) or best_path(words, switch))
+    model = LanguageModel(["en", "es"], np.zeros((1 << language_spans.BUCKET_BITS, 2), np.float32),
+                          np.ones((len(language_spans.SCRIPT_NAMES), 2), bool))
+    assert in_a_language(Docs(), model).to_pydict() == {"text": ["casa grande", "house"],
+                                                        "doc_id": [1, 4]}
+    assert searched == [2, 1]
