@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tasador.session import checkpointed
@@ -91,11 +91,15 @@ class EncoderModel:
             return _join_code(df, c, lk, code, default=-1, null_code=-1).withColumn(
                 code, F.col(code).cast("int"))
         if self.kind == "onehot":
-            x = _join_code(df, c, lk, "_slot", default=-1,
-                           null_code=F.col(f"_slots_{c}") - 1)
-            seq = F.sequence(F.lit(0), F.col(f"_slots_{c}") - 1)
-            arr = F.transform(seq, lambda i: F.when(i == F.col("_slot"), 1).otherwise(0))
-            return x.withColumn(code, arr.cast("array<int>")).drop("_slot")
+            # Every row gets an array of all slots, so their list fits a broadcast; a shuffle
+            # would move the arrays of the columns before.
+            slots = F.col(f"_slots_{c}").cast("int")
+            x = _join_code(df, c, F.broadcast(lk), "_slot", default=-1, null_code=slots - 1)
+            slot = F.col("_slot").cast("int")
+            arr = F.when(slot < 0, F.array_repeat(F.lit(0), slots)).otherwise(F.concat(
+                F.array_repeat(F.lit(0), slot), F.array(F.lit(1)),
+                F.array_repeat(F.lit(0), slots - slot - 1)))
+            return x.withColumn(code, arr).drop("_slot")
         if self.kind == "binary":
             x = _join_code(df, c, lk, "_ord", default=0, null_code=0)
             nb = F.col(f"_bits_{c}")
@@ -161,6 +165,15 @@ def fit_count_encoder(df: DataFrame, columns: Sequence[str],
     return EncoderModel("count", list(columns), suffix, lookups, stats)
 
 
+def _values(df: DataFrame, columns: Sequence[str], of_value: Column) -> dict[str, DataFrame]:
+    """For each column its distinct non-null values with an aggregate, all found in one pass."""
+    found = checkpointed(df.groupingSets([[c] for c in columns], *columns).agg(
+        of_value, F.grouping_id().alias("_set")))
+    own = {c: (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - k)) for k, c in enumerate(columns)}
+    return {c: found.where((F.col("_set") == own[c]) & F.col(c).isNotNull())
+            .select(F.col(c).alias("value"), *found.columns[len(columns):-1]) for c in columns}
+
+
 def _ordered_codes(df: DataFrame, column: str, order_by, start: int) -> DataFrame:
     """Distinct non-null values numbered from ``start`` in ``order_by`` order.
 
@@ -173,10 +186,8 @@ def _ordered_codes(df: DataFrame, column: str, order_by, start: int) -> DataFram
 def fit_label_encoder(df: DataFrame, columns: Sequence[str],
                       suffix: str = "_code") -> EncoderModel:
     """Codes from 0 in code-point order of the training values; null/unseen -> -1."""
-    lookups = {}
-    for c in columns:
-        vals = df.where(F.col(c).isNotNull()).select(F.col(c).alias("value")).distinct()
-        lookups[c] = _ordered_codes(vals, c, [F.col("value")], 0)
+    lookups = {c: _ordered_codes(vals, c, [F.col("value")], 0)
+               for c, vals in _values(df, columns, F.count(F.lit(1)).alias("_n")).items()}
     return EncoderModel("label", list(columns), suffix, lookups)
 
 
@@ -195,14 +206,8 @@ def fit_binary_encoder(df: DataFrame, columns: Sequence[str], id_col: str = "id"
                        suffix: str = "_bits") -> EncoderModel:
     """Ordinal codes from 1 by each value's smallest id, written as bits, high bit
     first, padded to the bit length of the largest code; null/unseen -> zeros."""
-    # One pass finds the first id of every value of every column.
-    firsts = checkpointed(df.groupingSets([[c] for c in columns], *columns).agg(
-        F.min(id_col).alias("_first"), F.grouping_id().alias("_set")))
     lookups, stats = {}, None
-    for k, c in enumerate(columns):
-        own = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - k))
-        values = firsts.where((F.col("_set") == own) & F.col(c).isNotNull()).select(
-            F.col(c).alias("value"), "_first")
+    for c, values in _values(df, columns, F.min(id_col).alias("_first")).items():
         lookups[c] = _ordered_codes(values, c, [F.col("_first"), F.col("value")], 1)
         s = lookups[c].agg(F.coalesce(F.length(F.bin(F.max("code"))), F.lit(0))
                            .alias(f"_bits_{c}"))
