@@ -1,7 +1,7 @@
 """Whole columns of text as NumPy arrays: words, their hashes and their documents.
 
 Python tasks get Arrow batches.  The functions here cut a batch into slices of about a
-megabyte of text (a longer text is a slice of its own) and find the words of all texts of
+quarter megabyte of text (a longer text is a slice of its own) and find the words of all texts of
 a slice at once, so no Python code runs per word.
 """
 
@@ -14,7 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+# Arrays of 8 bytes a character are made of each slice, several at a time, and a Python process
+# keeps that memory from then on.
+SLICE_BYTES = 1 << 18
 
 # Separators of words: space and the control characters 9 to 13.
 WHITE_SPACE = np.zeros(256, bool)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tasador.llm import ngram_join
 from tasador.llm.components import connected_components, stars_of
-from tasador.llm.ngram_join import similar_documents
+from tasador.llm.ngram_join import ngram_sets, similar_documents
 from tasador.llm.streaming_dedup import find_copies, fingerprints, remember
 from tests.llm.conftest import sentence
 
@@ -156,3 +158,15 @@ def test_state_goes_on_with_later_documents(spark, tmp_path):
         stream = spark.readStream.schema(prints.schema).parquet(source)
         seen = {-r.best.minus_id: r.seen for r in remember(stream, state).collect()}
         assert seen == ({1: 1, 2: 1} if day == 0 else {3: 2, 2: 1, 4: 1})
+
+
+def test_reading_ngrams_takes_little_memory_however_much_text_a_batch_has():
+    texts = pa.array([" ".join(f"word{i * k % 997}" for i in range(2_000)) for k in range(1, 301)])
+    for _ in ngram_sets(texts[:1], 5):  # tables that every process keeps
+        pass
+    tracemalloc.start()
+    for _ in ngram_sets(texts, 5):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 << 20
